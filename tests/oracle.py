@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -32,7 +33,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -41,7 +42,11 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime().replace(tzinfo=None)
+        return v.date() if v == datetime.datetime.combine(v.date(), datetime.time()) else v
+    if isinstance(v, datetime.datetime) and v == datetime.datetime.combine(v.date(),
+                                                                           datetime.time()):
+        return v.date()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()
