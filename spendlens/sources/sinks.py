@@ -2,13 +2,20 @@
 
 CSV options are chosen so a folder read back with the table's schema gives
 the same rows: microsecond timestamps, no whitespace trimming, quotes
-escaped by doubling, and NULL kept distinct from the empty string.
+escaped by doubling, and NULL kept distinct from the empty string when read
+with :func:`read_csv`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# Files are standard CSV: NULL is an unquoted empty field, an empty string a
+# quoted one ("").  Spark would read both as NULL, so the reader parses a
+# quoted empty field as this marker and turns it back into "".
+EMPTY_MARKER = "\u0000empty\u0000"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -17,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -32,8 +38,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` back with its schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER)
+          .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    return df.withColumns({
+        f.name: F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields if isinstance(f.dataType, StringType)})
 
 
 def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], base_path: str
