@@ -162,9 +162,24 @@ def attribution_weights(tp: DataFrame, basis: str = "row",
     return out.drop("_n", "_decay_sum", "_markov_sum", "_first", "_last", "_is_first", "_is_last")
 
 
-def ensemble_attribution(touchpoints: DataFrame, basis: str = "row") -> DataFrame:
+def reusable_touchpoints(touchpoints: DataFrame) -> DataFrame:
+    """Distinct touchpoints, checkpointed once.
+
+    The weights read the distinct rows twice (journey totals and the rows
+    they are joined back to; the journey basis four times), and Spark does
+    not share a subplan between the two sides of a join.  A reliable
+    checkpoint computes the deduplication once and cuts the lineage, so a
+    lost executor recomputes from the checkpoint, not from the raw table.
+    """
+    from spendlens.session import materialize
+    return materialize(distinct_touchpoints(touchpoints))
+
+
+def ensemble_attribution(touchpoints: DataFrame, basis: str = "row",
+                         reuse: bool = True) -> DataFrame:
     """Distinct touchpoints with ensemble weights and attributed revenue."""
-    return attribution_weights(distinct_touchpoints(touchpoints), basis=basis)
+    tp = reusable_touchpoints(touchpoints) if reuse else distinct_touchpoints(touchpoints)
+    return attribution_weights(tp, basis=basis)
 
 
 def touchpoint_positions(tp: DataFrame) -> DataFrame:
@@ -179,7 +194,7 @@ def attribution_features(touchpoints: DataFrame) -> DataFrame:
     attributed_revenue here is conversion_value x normalized decay weight
     (the decay model's credit), as used to train the attribution model.
     """
-    tp = distinct_touchpoints(touchpoints)
+    tp = reusable_touchpoints(touchpoints)
     out = attribution_weights(tp, basis="row", journey_features=True)
     out = touchpoint_positions(out)
     return out.withColumn("attributed_revenue",

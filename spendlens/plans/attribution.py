@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import attribution as A
 from spendlens.operators import attribution_insights as I
 from spendlens.operators.campaigns import daily_rollup, period_filter
-from spendlens.session import scratch_path
+from spendlens.session import materialize, scratch_path
 from spendlens.sources.tables import read_table
 
 ANALYSIS_START = "2025-09-01"
@@ -45,7 +45,7 @@ def attribution_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign means, flags and interaction terms attached to every touchpoint."""
-    tp = A.distinct_touchpoints(_touchpoints(spark, data_dir))
+    tp = A.reusable_touchpoints(_touchpoints(spark, data_dir))
     weighted = A.attribution_weights(tp, basis="row")
     daily = daily_rollup(read_table(spark, data_dir, "campaign_reports"))
     return A.campaign_enrichment(weighted, daily).select(*A.ENRICHMENT_COLUMNS)
@@ -100,8 +100,13 @@ def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.revenue_by_channel(journey_attribution(spark, data_dir))
 
 
+def stored_journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journey attribution checkpointed for jobs that read it several times."""
+    return materialize(journey_attribution(spark, data_dir))
+
+
 def weak_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.weak_touchpoints(journey_attribution(spark, data_dir))
+    return I.weak_touchpoints(stored_journey_attribution(spark, data_dir))
 
 
 def weak_touchpoints_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +126,7 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.time_to_conversion(journey_attribution(spark, data_dir))
+    return I.time_to_conversion(stored_journey_attribution(spark, data_dir))
 
 
 def model_weight_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +138,11 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.attribution_interval(journey_attribution(spark, data_dir))
+    return I.attribution_interval(stored_journey_attribution(spark, data_dir))
 
 
 def _customer_clv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    tp = A.distinct_touchpoints(_touchpoints(spark, data_dir))
+    tp = A.reusable_touchpoints(_touchpoints(spark, data_dir))
     return I.customer_clv(A.attribution_weights(tp, basis="row", customer_mean_value=True))
 
 
