@@ -276,16 +276,21 @@ def with_financial_health(df: DataFrame) -> DataFrame:
 
 
 def with_portfolio_beta(df: DataFrame, beta_min_rows: int = 5) -> DataFrame:
-    """Daily spend-weighted portfolio ROAS and each campaign's correlation to it.
+    """Daily spend-weighted portfolio ROAS and each campaign's correlation with it.
 
-    The per-date totals are windows over one date's rows and the correlation
-    a window over one campaign's rows; both are bounded by the daily grain.
+    portfolio_roas = sum(true_roas x spend) / total spend of the date (divide
+    by 1 on a zero total), so one aggregate per date (a small table, one row
+    per date) is joined back; the correlation is a window over one
+    campaign's rows, bounded by the days it ran.
     """
-    by_date = Window.partitionBy("date")
-    out = df.withColumn("total_daily_spend", F.sum("spend").over(by_date))
-    out = out.withColumn("portfolio_weight", d1(F.col("spend"), F.col("total_daily_spend")))
-    out = out.withColumn("portfolio_roas",
-                         F.sum(F.col("true_roas") * F.col("portfolio_weight")).over(by_date))
+    daily = df.groupBy("date").agg(
+        F.sum("spend").alias("total_daily_spend"),
+        F.sum(F.col("true_roas") * F.col("spend")).alias("_weighted"))
+    out = df.join(daily, "date", "left")
+    out = out.withColumns({
+        "portfolio_weight": d1(F.col("spend"), F.col("total_daily_spend")),
+        "portfolio_roas": d1(F.col("_weighted"), F.col("total_daily_spend")),
+    }).drop("_weighted")
     camp = Window.partitionBy("campaign_id")
     x, y = F.col("true_roas"), F.col("portfolio_roas")
     n = F.count(F.lit(1)).over(camp)
