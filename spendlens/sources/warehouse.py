@@ -2,9 +2,9 @@
 
 Appends are idempotent: a row equal (NULL-safe, all columns) to a stored
 row is skipped, so rerunning a batch after a stop adds nothing.  Stored
-tables are partitioned by a batch key derived from a column (the date of
-ingestion, or the report date), so rows that could equal a new row are read
-from the matching partitions only.
+tables are partitioned by a key derived from a column (the month of
+ingestion, or of the report date), so rows that could equal a new row are
+read from the matching partitions only.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ def null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
 
 
 def append_distinct(spark: SparkSession, rows: DataFrame, path: str,
-                    batch_key: Column) -> DataFrame:
+                    batch_key: Column, files_per_key: int = 1) -> DataFrame:
     """Append the rows of ``rows`` not yet stored at ``path``; return the table.
 
     ``batch_key`` is an expression over the row (for example the date of
     ingestion).  Equal rows have equal keys, so the anti-join only reads the
-    stored partitions of the keys present in the batch.
+    stored partitions of the keys present in the batch.  New rows are
+    written as ``files_per_key`` files per key (raise it when one key holds
+    more than a task should write).
     """
     cols = rows.columns
     batch = rows.dropDuplicates().withColumn(BATCH_COLUMN, batch_key)
@@ -50,7 +52,9 @@ def append_distinct(spark: SparkSession, rows: DataFrame, path: str,
         seen = stored.where(F.col(BATCH_COLUMN).isin(keys)) if keys else stored.limit(0)
         cond = null_safe_equal(batch, seen, cols + [BATCH_COLUMN])
         batch = batch.join(seen, cond, "left_anti")
-    batch.write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_key))
+    (batch.repartition(F.col(BATCH_COLUMN), spread)
+     .write.mode("append").partitionBy(BATCH_COLUMN).parquet(path))
     return spark.read.parquet(path).drop(BATCH_COLUMN).select(*cols)
 
 
@@ -59,10 +63,14 @@ def clean_touchpoint_batch(batch: DataFrame) -> DataFrame:
     return batch.fillna(0, subset=["conversion_value", "attribution_weight"])
 
 
+def ingestion_month(col: str = "ingested_at") -> Column:
+    """Storage key of appended touchpoints: the month of ingestion."""
+    return F.trunc(F.to_date(F.col(col)), "month")
+
+
 def append_touchpoints(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Append one cleaned touchpoint batch, partitioned by ingestion date."""
-    return append_distinct(spark, clean_touchpoint_batch(batch), path,
-                           F.to_date(F.col("ingested_at")))
+    """Append one cleaned touchpoint batch, stored by month of ingestion."""
+    return append_distinct(spark, clean_touchpoint_batch(batch), path, ingestion_month())
 
 
 def append_in_batches(spark: SparkSession, touchpoints: DataFrame, path: str,
@@ -99,8 +107,10 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], warehouse_
     for name in ("keyword_reports", "product_sales", "product_costs", "touchpoints"):
         clean(tables[name]).write.mode("overwrite").parquet(f"{base}/{name}")
     lines = append_distinct(spark, tables["campaign_reports"], f"{base}/campaign_lines",
-                            F.col("date"))
+                            F.trunc(F.col("date"), "month"))
     daily = rolling_metrics(daily_rollup(lines))
-    daily.write.mode("overwrite").partitionBy("date").parquet(f"{base}/campaign_daily")
+    # One file per date: a date's daily rows are bounded by campaigns x platforms.
+    (daily.repartition("date").write.mode("overwrite").partitionBy("date")
+     .parquet(f"{base}/campaign_daily"))
     stored = spark.read.parquet(f"{base}/campaign_daily")
     return stored.select(*daily.columns)
