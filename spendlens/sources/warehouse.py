@@ -50,7 +50,7 @@ def append_distinct(spark: SparkSession, rows: DataFrame, path: str,
     if stored is not None:
         keys = [r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()]
         seen = stored.where(F.col(BATCH_COLUMN).isin(keys)) if keys else stored.limit(0)
-        cond = null_safe_equal(batch, seen, cols + [BATCH_COLUMN])
+        cond = null_safe_equal(batch, seen, cols)
         batch = batch.join(seen, cond, "left_anti")
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_key))
     (batch.repartition(F.col(BATCH_COLUMN), spread)

@@ -129,7 +129,7 @@ def test_efficient_frontier_is_monotone(spark):
 
 def test_batch_append_is_idempotent(spark, small_dir):
     tp = read_table(spark, small_dir, "touchpoints")
-    key = F.to_date(F.col("ingested_at"))
+    key = warehouse.ingestion_month()
     path_a = tempfile.mkdtemp(prefix="store-a-") + "/t"
     path_b = tempfile.mkdtemp(prefix="store-b-") + "/t"
     months = F.date_format(F.col("ingested_at"), "yyyy-MM")
