@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -162,3 +162,43 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
         v1 = v0 if r1 == r0 else _order_statistic(values, r1, n, limit)
         out.append(v0 + (k - r0) * (v1 - v0))
     return out
+
+
+# --------------------------------------------------------------------------
+# Ranks within groups without putting a group in one task
+# --------------------------------------------------------------------------
+
+def range_slices(df: DataFrame, keys: Sequence[str], partitions: int | None = None
+                 ) -> DataFrame:
+    """Add ``_slice``: the range partition of each row on the sort key ``keys``.
+
+    A group whose rows would overflow one task spans several consecutive
+    slices.  Range bounds are sampled per evaluation, so the assignment is
+    fixed once by a checkpoint before callers read it more than once.
+    """
+    from spendlens.session import materialize
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *keys)
+                       .withColumn("_slice", F.spark_partition_id()))
+
+
+def ranks_within(df: DataFrame, group: str, order: Sequence[str], out: str = "rank",
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each ``group`` in ``order`` (a total order).
+
+    Equivalent to ``row_number()`` over a window partitioned by ``group``,
+    but a group never has to fit one task: rows are range-partitioned on the
+    whole sort key (group, order...), so a huge group spans several
+    partitions.  Each partition ranks its slice of a group locally, and the
+    slice's offset is the number of the group's rows in earlier partitions,
+    taken from a table with one row per (group, partition) slice.
+    """
+    sliced = range_slices(df, [group, *order], partitions)
+    local = sliced.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order)))
+    counts = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+    return (local.join(offsets.select(group, "_slice", "_offset"), [group, "_slice"])
+            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_slice", "_local", "_offset"))

@@ -27,9 +27,11 @@ skewed, instead of one window task holding the whole journey.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions import ranks_within
+
 
 DECAY_RATE = 0.1
 # Weight of each touch type (exact, case-sensitive text); others and NULL get 0.25.
@@ -183,9 +185,13 @@ def ensemble_attribution(touchpoints: DataFrame, basis: str = "row",
 
 
 def touchpoint_positions(tp: DataFrame) -> DataFrame:
-    """touchpoint_position = 1..n within the journey in (timestamp, id) order."""
-    w = Window.partitionBy("customer_id").orderBy("timestamp", "touchpoint_id")
-    return tp.withColumn("touchpoint_position", F.row_number().over(w))
+    """touchpoint_position = 1..n within the journey in (timestamp, id) order.
+
+    Ranked with :func:`ranks_within`, so a very long journey is split across
+    tasks instead of sorted in one.
+    """
+    return ranks_within(tp, "customer_id", ["timestamp", "touchpoint_id"],
+                        "touchpoint_position")
 
 
 def attribution_features(touchpoints: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import exact_quantiles, guarded_corr
+from spendlens.functions import exact_quantiles, guarded_corr, range_slices
 
 # The four attribution models compared in the report, and their weight columns.
 MODEL_WEIGHT_COLUMNS = {
@@ -100,12 +100,24 @@ def touchpoint_efficiency(attributed: DataFrame) -> DataFrame:
 
 
 def customer_paths(distinct_tp: DataFrame) -> DataFrame:
-    """Each customer's touch types in (timestamp, id) order joined by ' -> '."""
+    """Each customer's touch types in (timestamp, id) order joined by ' -> '.
+
+    Rows are range-sliced on (customer_id, timestamp, touchpoint_id); each
+    slice of a journey is ordered and joined on its own, and a journey's
+    pieces are then joined in slice order.  A very long journey is thus
+    sorted across many tasks; only its finished text is one value.
+    """
     steps = F.struct("timestamp", "touchpoint_id",
                      F.coalesce(F.col("touchpoint_type"), F.lit("unknown")).alias("t"))
-    return distinct_tp.groupBy("customer_id").agg(
+    sliced = range_slices(distinct_tp.select("customer_id", "timestamp", "touchpoint_id",
+                                             "touchpoint_type"),
+                          ["customer_id", "timestamp", "touchpoint_id"])
+    pieces = sliced.groupBy("customer_id", "_slice").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(steps)), lambda s: s["t"]),
-                     " -> ").alias("path"))
+                     " -> ").alias("piece"))
+    ordered = F.array_sort(F.collect_list(F.struct("_slice", "piece")))
+    return pieces.groupBy("customer_id").agg(
+        F.array_join(F.transform(ordered, lambda s: s["piece"]), " -> ").alias("path"))
 
 
 def conversion_paths(distinct_tp: DataFrame, top: int = 10) -> DataFrame:

@@ -262,3 +262,18 @@ def test_only_the_optimizer_runs_python(spark, small_dir):
 def test_touchpoints_schema_reads_ntz(spark, small_dir):
     tp = read_table(spark, small_dir, "touchpoints")
     assert tp.schema == TOUCHPOINTS
+
+
+def test_ranks_within_matches_row_number_under_skew(spark):
+    # Made-up table where one group holds a third of all rows.
+    from pyspark.sql import Window
+    from spendlens.functions import ranks_within
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .otherwise(F.concat(F.lit("g"), (F.col("id") % 500).cast("string"))).alias("g"),
+        F.rand(5).alias("t"), F.col("id"))
+    ranked = ranks_within(df, "g", ["t", "id"], "r", partitions=7)
+    want = df.withColumn("r2", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")))
+    joined = ranked.join(want, ["g", "t", "id"])
+    assert ranked.count() == 30000
+    assert joined.where(F.col("r") != F.col("r2")).count() == 0
