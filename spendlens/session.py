@@ -48,9 +48,16 @@ def build_session(master: str | None = None, app_name: str = "spendlens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, choosing a local one only if unset."""
+    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting (tests, a laptop) gets a
+    fresh local folder; on a cluster the setting must name a shared folder,
+    because executors on other machines read what is written there.
+    """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="spendlens-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:

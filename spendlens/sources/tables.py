@@ -12,15 +12,34 @@ from pyspark.sql.types import NumericType
 from spendlens.schemas import REQUIRED_COLUMNS, SCHEMAS
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else \
+        f"{data_dir.rstrip('/')}/{name}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``<data_dir>/<name>.parquet`` with its schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
+               ) -> DataFrame:
+    """Read one raw table with its schema.
+
+    ``parquet`` reads ``<data_dir>/<name>.parquet``; ``csv`` and ``json``
+    read the folder ``<data_dir>/<name>`` (CSV as written by
+    :mod:`spendlens.sources.sinks`, JSON one object per line).  Dates and
+    timestamps are parsed by the schema, never inferred.
+    """
     schema = SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name, fmt)
+    if fmt == "parquet":
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    if schema is None:
+        raise ValueError(f"no schema for table {name}")
+    if fmt == "csv":
+        from spendlens.sources.sinks import read_csv
+        return read_csv(spark, path, schema)
+    if fmt == "json":
+        return (spark.read.schema(schema)
+                .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path))
+    raise ValueError(f"unknown format {fmt}")
 
 
 def require_columns(df: DataFrame, table: str,

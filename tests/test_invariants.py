@@ -277,3 +277,19 @@ def test_ranks_within_matches_row_number_under_skew(spark):
     joined = ranked.join(want, ["g", "t", "id"])
     assert ranked.count() == 30000
     assert joined.where(F.col("r") != F.col("r2")).count() == 0
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_tables_read_back_from_csv_and_json(spark, odd_dir, fmt):
+    import os
+    base = tempfile.mkdtemp(prefix=f"tables-{fmt}-")
+    for name in ("campaign_reports", "touchpoints"):
+        df = read_table(spark, odd_dir, name)
+        if fmt == "csv":
+            sinks.write_csv(df, os.path.join(base, name))
+        else:
+            df.write.mode("overwrite").option(
+                "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(os.path.join(base, name))
+        back = read_table(spark, base, name, fmt)
+        assert back.schema == df.schema
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
