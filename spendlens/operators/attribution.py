@@ -194,15 +194,24 @@ def touchpoint_positions(tp: DataFrame) -> DataFrame:
                         "touchpoint_position")
 
 
+def positioned_touchpoints(touchpoints: DataFrame) -> DataFrame:
+    """Distinct touchpoints (checkpointed) with their touchpoint_position.
+
+    Positions only need the journey key and the order columns, so they are
+    ranked before any weight is computed; range partitioning samples its
+    input with an extra pass, which then reads the checkpoint only.
+    """
+    return touchpoint_positions(reusable_touchpoints(touchpoints))
+
+
 def attribution_features(touchpoints: DataFrame) -> DataFrame:
     """Row-basis weights plus journey features for every distinct touchpoint.
 
     attributed_revenue here is conversion_value x normalized decay weight
     (the decay model's credit), as used to train the attribution model.
     """
-    tp = reusable_touchpoints(touchpoints)
+    tp = positioned_touchpoints(touchpoints)
     out = attribution_weights(tp, basis="row", journey_features=True)
-    out = touchpoint_positions(out)
     return out.withColumn("attributed_revenue",
                           F.col("conversion_value") * F.col("normalized_weight"))
 
@@ -232,24 +241,39 @@ def campaign_means(daily: DataFrame) -> DataFrame:
         *[F.avg(src).alias(dst) for dst, src in CAMPAIGN_MEAN_SOURCES.items()])
 
 
-def campaign_enrichment(weighted: DataFrame, daily: DataFrame | None) -> DataFrame:
+def matched_medians(touchpoints: DataFrame, means: DataFrame) -> dict[str, float | None]:
+    """Per campaign feature, the exact median over touchpoints with a known campaign.
+
+    Every matched touchpoint carries its campaign's value, so the median over
+    touchpoints is the median of campaign values weighted by touchpoint
+    counts: an exact ``percentile`` with frequencies over a table with one
+    row per campaign.
+    """
+    counts = (touchpoints.where(F.col("campaign_id").isNotNull())
+              .groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_touches")))
+    per = counts.join(means, "campaign_id")
+    row = per.agg(*[F.percentile(F.col(c), F.lit(0.5), F.col("_touches")).alias(c)
+                    for c in CAMPAIGN_MEAN_SOURCES]).first()
+    return {c: (row[c] if row is not None else None) for c in CAMPAIGN_MEAN_SOURCES}
+
+
+def campaign_enrichment(weighted: DataFrame, daily: DataFrame | None,
+                        touchpoints: DataFrame | None = None) -> DataFrame:
     """Attach campaign means, platform and touch-type flags and interactions.
 
-    ``weighted`` holds row-basis attribution weights.  Touchpoints with a
-    NULL or unknown campaign take, per column, the median over matched
-    touchpoints.  That median is exact: every matched touchpoint carries one
-    of its campaign's values, so the percentile aggregate only holds one
-    entry per distinct campaign value.
+    ``weighted`` holds row-basis attribution weights; ``touchpoints`` (the
+    distinct touchpoints they came from, default ``weighted``) is used to
+    count touches per campaign.  Touchpoints with a NULL or unknown campaign
+    take, per column, the median over matched touchpoints
+    (:func:`matched_medians`).
     """
     feats = list(CAMPAIGN_MEAN_SOURCES)
     if daily is None:
         out = weighted.withColumns({k: F.lit(v) for k, v in CAMPAIGN_FEATURE_DEFAULTS.items()})
     else:
-        means = campaign_means(daily).withColumn("_matched", F.lit(True))
+        means = campaign_means(daily)
         joined = weighted.join(means, "campaign_id", "left")
-        med_row = (joined.where(F.col("_matched"))
-                   .agg(*[F.median(c).alias(c) for c in feats]).first())
-        fills = {c: (med_row[c] if med_row is not None else None) for c in feats}
+        fills = matched_medians(touchpoints if touchpoints is not None else weighted, means)
         out = joined.withColumns({
             c: F.coalesce(F.col(c), F.lit(fills[c]).cast("double")) for c in feats})
     plat, typ = F.col("platform"), F.col("touchpoint_type")

@@ -48,7 +48,7 @@ def campaign_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     tp = A.reusable_touchpoints(_touchpoints(spark, data_dir))
     weighted = A.attribution_weights(tp, basis="row")
     daily = daily_rollup(read_table(spark, data_dir, "campaign_reports"))
-    return A.campaign_enrichment(weighted, daily).select(*A.ENRICHMENT_COLUMNS)
+    return A.campaign_enrichment(weighted, daily, tp).select(*A.ENRICHMENT_COLUMNS)
 
 
 ATTRIBUTION_RUN_COLUMNS = (
