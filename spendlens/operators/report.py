@@ -139,9 +139,9 @@ def kpi_table(spark: SparkSession, roi_rows: DataFrame, wc_rows: DataFrame,
         ("attribution", "attribution_efficiency",
          None if not mean_len else min(1.0, 1.0 / mean_len)),
         ("attribution", "channel_synergy", float(synergy)),
-        ("portfolio", "mean_expected_return", f(port["r"])),
-        ("portfolio", "mean_expected_risk", f(port["k"])),
-        ("portfolio", "mean_sharpe", f(port["s"])),
+        ("portfolio", "expected_return", f(port["r"])),
+        ("portfolio", "expected_risk", f(port["k"])),
+        ("portfolio", "sharpe", f(port["s"])),
         ("portfolio", "campaigns", f(port["n"])),
         ("portfolio", "improvement", None if port["r"] is None else port["r"] - 1.0),
         ("efficiency", "cost_per_order", spend / orders if orders > 0 else 0.0),
