@@ -172,10 +172,13 @@ def _json_rows(df: DataFrame) -> list[dict]:
 
 
 def export_report(spark: SparkSession, kpi_rows: DataFrame, recs: DataFrame,
-                  summary: DataFrame, rollup: DataFrame, output_path: str) -> DataFrame:
+                  summary: DataFrame, rollup: DataFrame, output_path: str,
+                  sections: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the JSON report, the KPI row with dotted headers and the recommendations.
 
-    Returns the KPIs read back from the written CSV as (name, value) rows.
+    ``sections`` adds further small report tables (name -> DataFrame) to the
+    JSON report.  Returns the KPIs read back from the written CSV as
+    (name, value) rows.
     """
     base = output_path.rstrip("/")
     kpi_list = kpi_rows.collect()
@@ -191,6 +194,8 @@ def export_report(spark: SparkSession, kpi_rows: DataFrame, recs: DataFrame,
         "recommendations": _json_rows(recs),
         "roadmap": _json_rows(rollup),
     }
+    for name, table in (sections or {}).items():
+        report[name] = _json_rows(table)
     spark.createDataFrame([(json.dumps(report, default=str),)], "value string") \
         .coalesce(1).write.mode("overwrite").text(f"{base}/report_json")
     back = sinks.read_csv(spark, f"{base}/kpis_csv", flat.schema).first()
@@ -198,10 +203,28 @@ def export_report(spark: SparkSession, kpi_rows: DataFrame, recs: DataFrame,
                                  "name string, value double")
 
 
+def report_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The report's analysis sections, each a small table."""
+    from spendlens.plans import ingest
+    return {
+        "attribution_by_channel": attribution_jobs.revenue_by_channel(spark, data_dir),
+        "touchpoint_efficiency": attribution_jobs.touchpoint_efficiency(spark, data_dir),
+        "campaign_ranking": finance_jobs.campaign_ranking(spark, data_dir)
+        .where(F.col("top_10") | F.col("underperforming")),
+        "platform_summary": finance_jobs.platform_summary(spark, data_dir),
+        "allocation": budget_jobs.mean_variance_allocation(spark, data_dir),
+        "declining_forecasts": forecast_jobs.declining_campaigns(spark, data_dir)
+        .where(F.col("declining")),
+        "data_quality": ingest.quality_report(spark, data_dir),
+    }
+
+
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report files (JSON, KPI CSV row, recommendations CSV)."""
     recs = recommendations(spark, data_dir)
     return export_report(
         spark, kpis(spark, data_dir), recs,
         RP.executive_summary(spark, finance_jobs.roi_rows(spark, data_dir),
                              budget_jobs.mean_variance_allocation(spark, data_dir), recs),
-        RP.recommendation_rollup(recs), scratch_path(spark, "report"))
+        RP.recommendation_rollup(recs), scratch_path(spark, "report"),
+        report_sections(spark, data_dir))

@@ -293,3 +293,27 @@ def test_tables_read_back_from_csv_and_json(spark, odd_dir, fmt):
         back = read_table(spark, base, name, fmt)
         assert back.schema == df.schema
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_report_export_round_trip(spark, small_dir):
+    import glob
+    import json
+    import os
+    from spendlens.operators import report as RP
+    from spendlens.plans import report
+    from spendlens.session import local_path
+    out = tempfile.mkdtemp(prefix="report-")
+    recs = report.recommendations(spark, small_dir)
+    kpi_rows = spark.createDataFrame([("financial", "total_spend", 12.5),
+                                      ("portfolio", "sharpe", None)], RP.KPI_SCHEMA)
+    summary = spark.createDataFrame([], RP.SUMMARY_SCHEMA)
+    back = report.export_report(spark, kpi_rows, recs, summary, RP.recommendation_rollup(recs),
+                                out, {"extra": recs.select("rule")})
+    assert {r[0]: r[1] for r in back.collect()} == {"financial.total_spend": 12.5,
+                                                    "portfolio.sharpe": None}
+    text = open(glob.glob(os.path.join(local_path(out), "report_json", "part-*"))[0]).read()
+    doc = json.loads(text)
+    assert doc["kpis"]["financial"]["total_spend"] == 12.5
+    assert len(doc["recommendations"]) == recs.count() == len(doc["extra"])
+    rec_back = sinks.read_csv(spark, os.path.join(out, "recommendations_csv"), recs.schema)
+    assert rec_back.exceptAll(recs).count() == 0 and recs.exceptAll(rec_back).count() == 0
