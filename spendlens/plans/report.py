@@ -8,6 +8,7 @@ sections from those written tables, so no branch is computed twice.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,16 +116,25 @@ def run_full_analysis(spark: SparkSession, data_dir: str, output_path: str | Non
     base = (output_path or scratch_path(spark, "full-analysis")).rstrip("/")
     status: dict[str, str] = {}
     out = FullAnalysis(base, status)
-    attr = _branch(status, "attribution", lambda: attribution_jobs.run_attribution_analysis(
-        spark, data_dir, START, END, f"{base}/attribution"))
-    fin = _branch(status, "financial", lambda: finance_jobs.run_financial_analysis(
-        spark, data_dir, START, END, f"{base}/roi"))
-    fc = _branch(status, "forecast", lambda: model_jobs.run_forecast(
-        spark, data_dir, output_path=f"{base}/forecast"))
-    bud = None
+    branches = {
+        "attribution": lambda: attribution_jobs.run_attribution_analysis(
+            spark, data_dir, START, END, f"{base}/attribution"),
+        "financial": lambda: finance_jobs.run_financial_analysis(
+            spark, data_dir, START, END, f"{base}/roi"),
+        "forecast": lambda: model_jobs.run_forecast(
+            spark, data_dir, output_path=f"{base}/forecast"),
+    }
     if budget is not None:
-        bud = _branch(status, "budget", lambda: budget_jobs.run_budget_optimization(
-            spark, data_dir, budget, history_path=f"{base}/allocation_history"))
+        branches["budget"] = lambda: budget_jobs.run_budget_optimization(
+            spark, data_dir, budget, history_path=f"{base}/allocation_history")
+    # The branches are independent, so their jobs run concurrently and share
+    # the executors; each branch still reports its own status.
+    with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+        futures = {name: pool.submit(_branch, status, name, run)
+                   for name, run in branches.items()}
+        results = {name: f.result() for name, f in futures.items()}
+    attr, fin, fc = results["attribution"], results["financial"], results["forecast"]
+    bud = results.get("budget")
     if attr is not None:
         out.tables["attribution"] = attr.attribution
     if fin is not None:

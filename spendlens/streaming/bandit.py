@@ -48,4 +48,9 @@ def run_bandit_stream(spark: SparkSession, source_path: str, checkpoint_path: st
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_snapshot(spark, sink_path).select(*ALLOCATION_COLUMNS)
+    latest = latest_snapshot(spark, sink_path)
+    if latest is None:  # no reward has arrived yet
+        return spark.createDataFrame(
+            [], "portfolio_id bigint, campaign_id string, rewards bigint, value double, "
+                "allocation double")
+    return latest.select(*ALLOCATION_COLUMNS)

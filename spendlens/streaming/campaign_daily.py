@@ -88,4 +88,9 @@ def run_campaign_daily_stream(spark: SparkSession, source_path: str, checkpoint_
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_snapshot(spark, sink_path).select(*DAILY_COLUMNS)
+    latest = latest_snapshot(spark, sink_path)
+    if latest is None:  # no line has arrived yet
+        return spark.createDataFrame([], with_rate_columns(
+            daily_stream(spark.createDataFrame([], CAMPAIGN_REPORTS))).select(*DAILY_COLUMNS)
+            .schema)
+    return latest.select(*DAILY_COLUMNS)

@@ -317,3 +317,32 @@ def test_report_export_round_trip(spark, small_dir):
     assert len(doc["recommendations"]) == recs.count() == len(doc["extra"])
     rec_back = sinks.read_csv(spark, os.path.join(out, "recommendations_csv"), recs.schema)
     assert rec_back.exceptAll(recs).count() == 0 and recs.exceptAll(rec_back).count() == 0
+
+
+def test_attribution_with_one_huge_journey(spark):
+    # Made-up touchpoints: one customer holds a third of all rows, with copies.
+    from spendlens.operators import attribution_insights as I
+    base = dt.datetime(2025, 9, 1)
+    ing = dt.datetime(2025, 12, 1)
+    rows = []
+    for i in range(3000):
+        cust = "hot" if i % 3 == 0 else f"c{i % 400}"
+        conv = base + dt.timedelta(days=30) if i in (0, 3) or i % 97 == 1 else None
+        rows.append((cust, f"t{i:05d}", ["amazon", "walmart", "Target"][i % 3],
+                     ["click", "view", "impression", None][i % 4],
+                     base + dt.timedelta(minutes=i), None, None, conv,
+                     50.0 if conv else 0.0, None, ing))
+    rows += rows[:30]
+    tp = spark.createDataFrame(rows, TOUCHPOINTS).repartition(5)
+    out = A.ensemble_attribution(tp, basis="journey")
+    sums = out.groupBy("customer_id").agg(F.sum("ensemble_weight_normalized").alias("w"),
+                                         F.sum("attributed_revenue").alias("r"),
+                                         F.max("conversion_value").alias("v"))
+    assert sums.where(F.abs(F.col("w") - 1) > 1e-9).count() == 0
+    assert sums.where(F.abs(F.col("r") - F.col("v")) > 1e-6).count() == 0
+    feats = A.attribution_features(tp)
+    hot = feats.where(F.col("customer_id") == "hot").orderBy("touchpoint_position")
+    positions = [r[0] for r in hot.select("touchpoint_position").collect()]
+    assert positions == list(range(1, 1001))
+    paths = I.customer_paths(tp.dropDuplicates()).where(F.col("customer_id") == "hot").first()
+    assert paths["path"].count(" -> ") == 999
