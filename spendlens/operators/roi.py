@@ -53,31 +53,63 @@ def tax_adjusted_roas(revenue: Column, spend: Column) -> Column:
     return d0(revenue - tax, spend)
 
 
-def roi_columns(revenue: Column, spend: Column, platform_fees: Column, fulfillment: Column,
-                cogs: Column, order_value: Column) -> dict[str, Column]:
-    """The basic, true, contribution, lifetime, working-capital, tax and composite returns."""
-    margin = revenue - platform_fees - fulfillment - cogs - spend
+def basic_roas(revenue: Column, spend: Column) -> Column:
+    """Revenue over spend, 0 without spend."""
+    return d0(revenue, spend)
+
+
+def true_roas(revenue: Column, spend: Column, platform_fees: Column, fulfillment: Column,
+              cogs: Column) -> Column:
+    """Revenue net of fees and cost of goods over spend (spend not subtracted)."""
+    return d0(revenue - platform_fees - fulfillment - cogs, spend)
+
+
+def contribution_columns(revenue: Column, spend: Column, variable_costs: Column
+                         ) -> dict[str, Column]:
+    """Contribution margin, its rate, its ROAS and the break-even ROAS (NULL = never)."""
+    margin = revenue - variable_costs - spend
     rate = d0(margin, revenue)
-    true_roas = d0(revenue - platform_fees - fulfillment - cogs, spend)
-    contribution_roas = d0(margin, spend)
-    clv = clv_value(order_value)
-    clv_roas = d0(clv, spend)
-    wc_roas = d0(revenue - working_capital_cost(revenue, spend), spend)
-    tax_roas = tax_adjusted_roas(revenue, spend)
-    w = COMPOSITE_WEIGHTS
-    score = (w[0] * true_roas + w[1] * contribution_roas + w[2] * clv_roas + w[3] * wc_roas
-             + w[4] * tax_roas)
     return {
-        "basic_roas": d0(revenue, spend),
-        "true_roas": true_roas,
         "contribution_margin": margin,
         "contribution_margin_rate": rate,
-        "contribution_roas": contribution_roas,
+        "contribution_roas": d0(margin, spend),
         "breakeven_roas": F.when(rate > 0, F.lit(1.0) / F.when(rate > 0, rate)),
-        "customer_lifetime_value": clv,
-        "clv_roas": clv_roas,
-        "wc_adjusted_roas": wc_roas,
-        "tax_adjusted_roas": tax_roas,
+    }
+
+
+def clv_roas(order_value: Column, spend: Column) -> Column:
+    return d0(clv_value(order_value), spend)
+
+
+def wc_adjusted_roas(revenue: Column, spend: Column) -> Column:
+    """Return after the carrying cost of working capital (365-day basis)."""
+    return d0(revenue - working_capital_cost(revenue, spend), spend)
+
+
+def composite_score(true_r: Column, contribution_r: Column, clv_r: Column, wc_r: Column,
+                    tax_r: Column) -> Column:
+    w = COMPOSITE_WEIGHTS
+    return w[0] * true_r + w[1] * contribution_r + w[2] * clv_r + w[3] * wc_r + w[4] * tax_r
+
+
+def roi_columns(revenue: Column, spend: Column, platform_fees: Column, fulfillment: Column,
+                cogs: Column, order_value: Column) -> dict[str, Column]:
+    """The basic, true, contribution, lifetime, working-capital, tax and composite returns."""
+    contribution = contribution_columns(revenue, spend, platform_fees + fulfillment + cogs)
+    t = true_roas(revenue, spend, platform_fees, fulfillment, cogs)
+    c = contribution["contribution_roas"]
+    v = clv_roas(order_value, spend)
+    wc = wc_adjusted_roas(revenue, spend)
+    tax = tax_adjusted_roas(revenue, spend)
+    score = composite_score(t, c, v, wc, tax)
+    return {
+        "basic_roas": basic_roas(revenue, spend),
+        "true_roas": t,
+        **contribution,
+        "customer_lifetime_value": clv_value(order_value),
+        "clv_roas": v,
+        "wc_adjusted_roas": wc,
+        "tax_adjusted_roas": tax,
         "composite_roi_score": score,
         "risk_adjusted_roi": score / F.lit(1.0 + DEFAULT_VOLATILITY),
     }
