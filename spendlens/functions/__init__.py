@@ -1,9 +1,8 @@
 """Column expressions shared by the operators (safe division, clipping, ...)."""
 
 from spendlens.functions.expr import (
-    clip, d0, d1, exact_quantiles, guarded_corr, mean_of, null_to_zero, range_slices,
-    ranks_within,
+    clip, d0, d1, exact_quantiles, guarded_corr, range_slices, ranks_within,
 )
 
-__all__ = ["clip", "d0", "d1", "exact_quantiles", "guarded_corr", "mean_of",
-           "null_to_zero", "range_slices", "ranks_within"]
+__all__ = ["clip", "d0", "d1", "exact_quantiles", "guarded_corr", "range_slices",
+           "ranks_within"]

@@ -13,7 +13,7 @@ division in the library goes through one of these helpers.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,18 +50,6 @@ def clip(x, lo=None, hi=None) -> Column:
     return F.when(x.isNull(), F.lit(None)).otherwise(out)
 
 
-def null_to_zero(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Replace NULL with 0 in the given (default: all numeric) columns."""
-    from pyspark.sql.types import NumericType
-    cols = list(columns) if columns is not None else [
-        f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    return df.fillna(0, subset=cols) if cols else df
-
-
-def mean_of(*cols) -> Column:
-    return sum((_c(c) for c in cols), F.lit(0.0)) / F.lit(float(len(cols)))
-
-
 def guarded_corr(a, b) -> Column:
     """Pearson correlation over rows where both sides are present.
 

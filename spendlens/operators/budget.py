@@ -35,6 +35,8 @@ STRESS_SCENARIOS = (("market_downturn", 0.8), ("competition", 0.85),
                     ("cost_inflation", 0.9), ("fee_increase", 0.95))
 BANDIT_DEFAULT_MIN, BANDIT_DEFAULT_MAX = 0.0, 10_000.0
 EQUAL_SPLIT_RISK = 0.1
+# Return subtracted before dividing by volatility in the portfolio Sharpe ratio.
+PORTFOLIO_RISK_FREE = 0.12
 
 
 def latest_date(daily: DataFrame) -> dt.date | None:
@@ -349,8 +351,9 @@ def portfolio_roas(lines_clean: DataFrame, portfolios: DataFrame,
     out = head.join(var, "portfolio_id", "left").withColumn(
         "portfolio_std", F.sqrt(F.greatest(F.coalesce(F.col("_var"), F.lit(0.0)), F.lit(0.0))))
     std = F.col("portfolio_std")
-    out = out.withColumn("sharpe_ratio", F.when(std > 0, (F.col("roas") - F.lit(0.12))
-                                                / F.when(std > 0, std)).otherwise(F.lit(0.0)))
+    excess = F.col("roas") - F.lit(PORTFOLIO_RISK_FREE)
+    out = out.withColumn("sharpe_ratio",
+                         F.when(std > 0, excess / F.when(std > 0, std)).otherwise(F.lit(0.0)))
     return out.select(
         "portfolio_id", "campaigns", "roas", "portfolio_std", "sharpe_ratio",
         (F.col("roas") * (F.lit(1.0) + F.lit(0.1) * F.col("sharpe_ratio")))

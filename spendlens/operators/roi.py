@@ -29,7 +29,6 @@ COMPOSITE_WEIGHTS = (0.3, 0.25, 0.2, 0.15, 0.1)
 DEFAULT_VOLATILITY = 0.1
 # Lift-test variance and samples per arm assumed by the significance margin.
 LIFT_VARIANCE, LIFT_SAMPLES = 0.1, 100
-PORTFOLIO_RISK_FREE = 0.12
 
 
 def clv_value(order_value: Column, frequency: float = ORDER_FREQUENCY,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from spendlens.operators import finance as FN
 from spendlens.operators import roi as R
 from spendlens.operators import summaries as G
-from spendlens.operators.campaigns import (daily_rollup, derive_missing, period_filter,
-                                           unified_dataset as unify)
+from spendlens.operators.campaigns import daily_rollup, period_filter
+from spendlens.operators.campaigns import unified_dataset as unify
 from spendlens.plans import attribution as attribution_jobs
 from spendlens.session import scratch_path
 from spendlens.sources.tables import clean, read_table
@@ -235,8 +235,3 @@ def spend_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def roas_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.roas_trend(roi_rows(spark, data_dir))
 
-
-def spend_only_export(daily_spend: DataFrame) -> DataFrame:
-    """Fill in estimates for a spend-only export (see ``derive_missing``)."""
-    return derive_missing(daily_spend)
-
