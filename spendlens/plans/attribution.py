@@ -83,7 +83,7 @@ def run_attribution_analysis(spark: SparkSession, data_dir: str, start: str = AN
     tp = period_filter(_touchpoints(spark, data_dir), start, end, column="timestamp")
     attributed = A.ensemble_attribution(tp, basis="journey").select(*ATTRIBUTION_RUN_COLUMNS)
     path = output_path or scratch_path(spark, "attribution")
-    attributed.write.mode("overwrite").parquet(path)
+    attributed.write.parquet(path)
     stored = spark.read.parquet(path)
     if stored.isEmpty():
         return AttributionResult("no_data", stored, path=path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,10 +174,11 @@ def run_budget_optimization(spark: SparkSession, data_dir: str, budget: float =
             }).select(*BUDGET_RUN_COLUMNS))
     path = history_path or scratch_path(spark, "allocation-history")
     run_id = f"{inputs.as_of.isoformat()}-{budget:g}"
-    # Dynamic partition overwrite: a new run adds its partition, a rerun of
-    # the same run replaces only its own, so the history never duplicates.
-    (plan.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+    # The history is append-only: a run already stored (same as-of date and
+    # budget) is not written again, so reruns never duplicate or replace it.
+    if not _run_stored(spark, path, run_id):
+        (plan.withColumn("run_id", F.lit(run_id)).write.mode("append")
+         .partitionBy("run_id").parquet(path))
     stored = (spark.read.parquet(path).where(F.col("run_id") == run_id)
               .select(*BUDGET_RUN_COLUMNS))
     stored_alloc = stored.select(*keys, "share", "allocation", "expected_return",
@@ -189,5 +191,12 @@ def run_budget_optimization(spark: SparkSession, data_dir: str, budget: float =
         history_path=path)
 
 
+def _run_stored(spark: SparkSession, path: str, run_id: str) -> bool:
+    try:
+        return not spark.read.parquet(path).where(F.col("run_id") == run_id).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def budget_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_budget_optimization(spark, data_dir).plan

@@ -107,7 +107,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feature_matrix(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Write the full wide feature table (all joined columns) and return its path."""
     path = path or scratch_path(spark, "financial-matrix")
-    feature_matrix(spark, data_dir).write.mode("overwrite").parquet(path)
+    feature_matrix(spark, data_dir).write.parquet(path)
     return path
 
 
@@ -143,7 +143,7 @@ def run_financial_analysis(spark: SparkSession, data_dir: str, start: str = ANAL
                            ) -> FinancialResult:
     """Write the period's ROI table and derive the financial insights from it."""
     path = output_path or scratch_path(spark, "roi")
-    roi_rows(spark, data_dir, start, end).write.mode("overwrite").parquet(path)
+    roi_rows(spark, data_dir, start, end).write.parquet(path)
     stored = spark.read.parquet(path)
     if stored.isEmpty():
         return FinancialResult("no_data", stored, path=path)

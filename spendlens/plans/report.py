@@ -151,7 +151,7 @@ def run_full_analysis(spark: SparkSession, data_dir: str, output_path: str | Non
             ranking=fin.campaign_ranking if fin is not None and fin.status == "success" else None,
             realloc=bud.reallocation if bud is not None else None)
         table = RP.recommendations(spark, ev)
-        table.write.mode("overwrite").parquet(f"{base}/recommendations")
+        table.write.parquet(f"{base}/recommendations")
         out.tables["recommendations"] = spark.read.parquet(f"{base}/recommendations")
         return table
     rec = _branch(status, "recommendations", recs)
@@ -207,7 +207,7 @@ def export_report(spark: SparkSession, kpi_rows: DataFrame, recs: DataFrame,
     for name, table in (sections or {}).items():
         report[name] = _json_rows(table)
     spark.createDataFrame([(json.dumps(report, default=str),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(f"{base}/report_json")
+        .coalesce(1).write.text(f"{base}/report_json")
     back = sinks.read_csv(spark, f"{base}/kpis_csv", flat.schema).first()
     return spark.createDataFrame([(n, back[i]) for i, n in enumerate(names)],
                                  "name string, value double")

@@ -9,6 +9,7 @@ read from the matching partitions only.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -49,7 +50,11 @@ def append_distinct(spark: SparkSession, rows: DataFrame, path: str,
     stored = _read_or_none(spark, path)
     if stored is not None:
         keys = [r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()]
-        seen = stored.where(F.col(BATCH_COLUMN).isin(keys)) if keys else stored.limit(0)
+        known = [k for k in keys if k is not None]
+        in_keys = F.col(BATCH_COLUMN).isin(known) if known else F.lit(False)
+        if len(known) < len(keys):
+            in_keys = in_keys | F.col(BATCH_COLUMN).isNull()
+        seen = stored.where(in_keys)
         cond = null_safe_equal(batch, seen, cols)
         batch = batch.join(seen, cond, "left_anti")
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_key))
@@ -92,25 +97,65 @@ def append_in_batches(spark: SparkSession, touchpoints: DataFrame, path: str,
     return stored
 
 
+VERSIONS_TABLE = "_versions"
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest complete version of a versioned table at ``base``."""
+    log = _read_or_none(spark, f"{base}/{VERSIONS_TABLE}")
+    if log is None:
+        return None
+    row = log.orderBy(F.col("counter").desc(), F.col("version").desc()).first()
+    return None if row is None else f"{base}/{row['version']}"
+
+
+def write_version(spark: SparkSession, df: DataFrame, base: str,
+                  partition_by: str | None = None) -> str:
+    """Write ``df`` as a new version folder of the table at ``base``.
+
+    Earlier versions are kept; the version is recorded in a small log table
+    after its data is complete, so readers never see a partial version.
+    """
+    log = _read_or_none(spark, f"{base}/{VERSIONS_TABLE}")
+    last = None if log is None else log.agg(F.max("counter").alias("m")).first()["m"]
+    counter = (last or 0) + 1
+    version = f"v={counter:06d}.{uuid.uuid4().hex[:12]}"
+    writer = df.write
+    if partition_by:
+        writer = df.repartition(partition_by).write.partitionBy(partition_by)
+    writer.parquet(f"{base}/{version}")
+    spark.createDataFrame([(counter, version)], "counter long, version string") \
+        .write.mode("append").parquet(f"{base}/{VERSIONS_TABLE}")
+    return f"{base}/{version}"
+
+
+# Keys that store each cleaned table: equal rows share them, so a reload
+# only reads the partitions its rows could repeat.
+CLEANED_TABLE_KEYS = {
+    "keyword_reports": lambda: F.trunc(F.col("date"), "month"),
+    "product_sales": lambda: F.trunc(F.col("date"), "month"),
+    "product_costs": lambda: F.trunc(F.col("date"), "month"),
+    "touchpoints": lambda: ingestion_month(),
+}
+
+
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], warehouse_path: str
                    ) -> DataFrame:
     """Validate, clean and store the five tables; rebuild the daily campaign table.
 
-    A missing required column fails the load.  Campaign report lines are
-    appended (skipping stored lines) and the daily rollup with trailing
-    metrics is recomputed over all stored lines, so windows never restart
-    at a batch edge.  The daily table is written partitioned by date.
+    A missing required column fails the load.  Every table is appended,
+    skipping rows already stored, so a reload adds nothing and nothing is
+    deleted.  The daily rollup with trailing metrics is recomputed over all
+    stored campaign lines, so windows never restart at a batch edge, and
+    written as a new version partitioned by date.
     """
     for name in WAREHOUSE_TABLES:
         require_columns(tables[name], name)
     base = warehouse_path.rstrip("/")
-    for name in ("keyword_reports", "product_sales", "product_costs", "touchpoints"):
-        clean(tables[name]).write.mode("overwrite").parquet(f"{base}/{name}")
+    for name, key in CLEANED_TABLE_KEYS.items():
+        append_distinct(spark, clean(tables[name]), f"{base}/{name}", key())
     lines = append_distinct(spark, tables["campaign_reports"], f"{base}/campaign_lines",
                             F.trunc(F.col("date"), "month"))
     daily = rolling_metrics(daily_rollup(lines))
-    # One file per date: a date's daily rows are bounded by campaigns x platforms.
-    (daily.repartition("date").write.mode("overwrite").partitionBy("date")
-     .parquet(f"{base}/campaign_daily"))
-    stored = spark.read.parquet(f"{base}/campaign_daily")
-    return stored.select(*daily.columns)
+    path = write_version(spark, daily, f"{base}/campaign_daily", partition_by="date")
+    return spark.read.parquet(path).select(*daily.columns)

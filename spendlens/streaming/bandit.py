@@ -5,8 +5,9 @@ depend on arrival order, so late events simply count when they arrive.  A
 replayed event (same event_id, an exact copy) is dropped by a deduplication
 keyed on event_id and ingested_at, with a watermark on ingested_at bounding
 that state.  After every micro-batch the allocation is recomputed from the
-whole state and published as a snapshot folder named by the batch id, so a
-replayed batch rewrites its own snapshot and restarts never double count.
+whole state and published as a snapshot folder named by the batch id; a
+replayed batch adds an attempt that readers ignore, so restarts never
+double count.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import budget as B
 from spendlens.schemas import REWARD_EVENTS
-from spendlens.streaming.campaign_daily import (SNAPSHOT_COLUMN, dedupe_by_ingestion,
-                                                latest_snapshot)
+from spendlens.streaming.campaign_daily import (dedupe_by_ingestion, latest_snapshot,
+                                                snapshot_path)
 
 ALLOCATION_COLUMNS = ("portfolio_id", "campaign_id", "rewards", "value", "allocation")
 
@@ -33,7 +34,7 @@ def allocation_writer(sink_path: str, portfolios: DataFrame, bounds: DataFrame):
 
     def write(state: DataFrame, batch_id: int) -> None:
         alloc = B.bandit_allocation(state, portfolios, bounds).select(*ALLOCATION_COLUMNS)
-        alloc.write.mode("overwrite").parquet(f"{base}/{SNAPSHOT_COLUMN}={batch_id:012d}")
+        alloc.write.parquet(snapshot_path(base, batch_id))
     return write
 
 

@@ -8,13 +8,16 @@ daily sums have no watermark on ``date``: a line ingested weeks after its
 report date still updates its day.
 
 Each micro-batch publishes the full daily table as a snapshot folder named
-by its batch id.  Rewriting a batch after a failure overwrites the same
-folder, so the sink is idempotent, and a restart resumes from the query's
-checkpoint without losing or double counting lines.
+by its batch id.  A batch replayed after a failure writes a new attempt
+folder and readers take one attempt of the latest batch, so the sink is
+idempotent without deleting anything, and a restart resumes from the
+query's checkpoint without losing or double counting lines.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,18 +62,33 @@ def snapshot_writer(sink_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = with_rate_columns(batch).select(*DAILY_COLUMNS)
-        out.write.mode("overwrite").parquet(f"{base}/{SNAPSHOT_COLUMN}={batch_id:012d}")
+        out.write.parquet(snapshot_path(base, batch_id))
     return write
 
 
+ATTEMPT_COLUMN = "attempt"
+
+
+def snapshot_path(base: str, batch_id: int) -> str:
+    """A new folder for one write of one batch.
+
+    A replayed batch writes a new attempt folder instead of replacing files,
+    so nothing already written is ever removed; readers use one attempt.
+    """
+    return f"{base}/{SNAPSHOT_COLUMN}={batch_id:012d}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}"
+
+
 def latest_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The most recent published snapshot of a snapshot sink."""
+    """The most recent published snapshot of a snapshot sink (one attempt of it)."""
     try:
         all_batches = spark.read.parquet(sink_path)
     except AnalysisException:
         return None
     last = all_batches.agg(F.max(SNAPSHOT_COLUMN).alias("m")).first()["m"]
-    return all_batches.where(F.col(SNAPSHOT_COLUMN) == F.lit(last)).drop(SNAPSHOT_COLUMN)
+    batch = all_batches.where(F.col(SNAPSHOT_COLUMN) == F.lit(last))
+    first = batch.agg(F.min(ATTEMPT_COLUMN).alias("a")).first()["a"]
+    return batch.where(F.col(ATTEMPT_COLUMN) == F.lit(first)).drop(SNAPSHOT_COLUMN,
+                                                                   ATTEMPT_COLUMN)
 
 
 def run_campaign_daily_stream(spark: SparkSession, source_path: str, checkpoint_path: str,
