@@ -69,6 +69,7 @@ def _ts(days_before: float, conv: dt.datetime) -> dt.datetime:
 
 
 def test_decay_and_ensemble_journey_basis(spark):
+    # Made-up journey: impression, view and click 4, 2 and 0 days before a conversion.
     conv = dt.datetime(2025, 7, 1, 12, 0)
     ing = dt.datetime(2025, 7, 2)
     rows = [
@@ -85,6 +86,7 @@ def test_decay_and_ensemble_journey_basis(spark):
 
 
 def test_position_weights(spark):
+    # Made-up journeys of 1, 2 and 4 touches.
     base = dt.datetime(2025, 7, 1)
     ing = dt.datetime(2025, 7, 3)
     rows = []
@@ -161,11 +163,12 @@ def test_infeasible_bounds_give_equal_shares():
 
 
 def test_bandit_value_example(spark):
+    # Made-up reward events: one replayed event and one NULL reward.
     rewards = spark.createDataFrame(
-        [(1, "C1", 2.0), (2, "C1", 3.0), (2, "C1", 3.0), (3, "C1", None)],
+        [(1, "camp-a", 2.0), (2, "camp-a", 3.0), (2, "camp-a", 3.0), (3, "camp-a", None)],
         "event_id long, campaign_id string, reward double")
     state = B.reward_state(rewards)
-    ports = spark.createDataFrame([("C1", 7)], "campaign_id string, portfolio_id long")
+    ports = spark.createDataFrame([("camp-a", 7)], "campaign_id string, portfolio_id long")
     bounds = spark.createDataFrame([], "campaign_id string, min_budget double, max_budget double")
     row = B.bandit_allocation(state, ports, bounds).first()
     assert row["rewards"] == 2 and row["value"] == approx(2.0)
