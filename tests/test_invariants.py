@@ -346,3 +346,11 @@ def test_attribution_with_one_huge_journey(spark):
     assert positions == list(range(1, 1001))
     paths = I.customer_paths(tp.dropDuplicates()).where(F.col("customer_id") == "hot").first()
     assert paths["path"].count(" -> ") == 999
+
+
+def test_journey_attribution_scans_the_table_once(spark, small_dir):
+    # The distinct rows are checkpointed once; the weights then read only the checkpoint.
+    out = attribution.journey_attribution(spark, small_dir)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 0
+    assert "FlatMapGroupsInPandas" not in plan and "BatchEvalPython" not in plan
