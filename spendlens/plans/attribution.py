@@ -97,6 +97,7 @@ def attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journey-basis attributed revenue per touch type and, separately, per platform."""
     return I.revenue_by_channel(journey_attribution(spark, data_dir))
 
 
@@ -106,38 +107,47 @@ def stored_journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weak_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Touchpoints below the exact lower quartile of attributed revenue (to cut)."""
     return I.weak_touchpoints(stored_journey_attribution(spark, data_dir))
 
 
 def weak_touchpoints_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weak touchpoints against a sketch quartile, for bounded memory on very large tables."""
     return I.weak_touchpoints_approx(journey_attribution(spark, data_dir))
 
 
 def journey_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of journey lengths with each length's share of customers."""
     return I.journey_lengths(_touchpoints(spark, data_dir).dropDuplicates())
 
 
 def touchpoint_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean and count of attributed revenue per touch type."""
     return I.touchpoint_efficiency(journey_attribution(spark, data_dir))
 
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most common touch-type sequences and the number of distinct sequences."""
     return I.conversion_paths(_touchpoints(spark, data_dir).dropDuplicates())
 
 
 def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median, minimum and maximum days from touch to the journey's conversion."""
     return I.time_to_conversion(stored_journey_attribution(spark, data_dir))
 
 
 def model_weight_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weight each attribution model gives a touchpoint."""
     return I.model_weight_means(journey_attribution(spark, data_dir))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pairwise correlation of the four attribution models' weights."""
     return I.model_agreement(journey_attribution(spark, data_dir))
 
 
 def attribution_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample deviation and central 95% range of attributed revenue."""
     return I.attribution_interval(stored_journey_attribution(spark, data_dir))
 
 
@@ -158,5 +168,6 @@ def campaign_clv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_touchpoints(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    """Touchpoints whose timestamp falls on a date in [start, end]."""
     return period_filter(_touchpoints(spark, data_dir), start, end, column="timestamp")
 

@@ -38,6 +38,7 @@ class BudgetInputs:
 
 def budget_inputs(spark: SparkSession, data_dir: str, as_of: dt.date | None = None
                   ) -> BudgetInputs:
+    """Daily rows, portfolios, bounds and the as-of date (default: latest report date)."""
     lines = read_table(spark, data_dir, "campaign_reports")
     daily = daily_rollup(lines)
     when = as_of if as_of is not None else B.latest_date(daily)
@@ -46,35 +47,43 @@ def budget_inputs(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
 
 
 def expected_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected return on spend per portfolio campaign from its last 30 days."""
     return budget_inputs(spark, data_dir).returns
 
 
 def return_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regularized covariance of campaigns' daily ROAS per portfolio (long form)."""
     return B.return_covariance(budget_inputs(spark, data_dir).series)
 
 
 def solved(inputs: BudgetInputs, risk_aversions=(B.DEFAULT_RISK_AVERSION,)) -> DataFrame:
+    """Mean-variance shares for every portfolio at the given risk aversions."""
     return B.optimize(inputs.returns, inputs.series, inputs.bounds, risk_aversions)
 
 
 def optimal_allocation(inputs: BudgetInputs, budget: float = B.DEFAULT_BUDGET) -> DataFrame:
+    """Mean-variance allocation of ``budget`` per portfolio, with return, risk and status."""
     return B.mean_variance_allocation(solved(inputs), budget)
 
 
 def mean_variance_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget split per portfolio maximizing return minus a risk penalty within bounds."""
     return optimal_allocation(budget_inputs(spark, data_dir))
 
 
 def proportional_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fallback split in proportion to expected return, clamped and rescaled once."""
     inputs = budget_inputs(spark, data_dir)
     return B.proportional_allocation(inputs.returns, inputs.bounds)
 
 
 def equal_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure-case split: the budget divided equally among a portfolio's campaigns."""
     return B.equal_allocation(budget_inputs(spark, data_dir).returns)
 
 
 def current_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's spend over the last eight dates."""
     inputs = budget_inputs(spark, data_dir)
     return B.current_allocation(inputs.daily, inputs.portfolios, inputs.as_of)
 
@@ -85,23 +94,27 @@ def _comparison(inputs: BudgetInputs, allocation: DataFrame) -> DataFrame:
 
 
 def allocation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current against optimal allocation per campaign, with the change."""
     inputs = budget_inputs(spark, data_dir)
     return _comparison(inputs, optimal_allocation(inputs)).drop("_optimal")
 
 
 def reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns moving more than ten percent, ranked by the size of the move."""
     inputs = budget_inputs(spark, data_dir)
     allocation = optimal_allocation(inputs)
     return B.reallocation(_comparison(inputs, allocation), allocation)
 
 
 def expected_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, ROAS and profit expected from the optimal allocation against the current one."""
     inputs = budget_inputs(spark, data_dir)
     current = B.current_allocation(inputs.daily, inputs.portfolios, inputs.as_of)
     return B.expected_performance(optimal_allocation(inputs), inputs.returns, current)
 
 
 def diversification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentration of the optimal allocation: Herfindahl index and effective campaigns."""
     return B.diversification(optimal_allocation(budget_inputs(spark, data_dir)))
 
 
@@ -115,15 +128,18 @@ def efficient_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget, return and risk of each portfolio under four budget multipliers."""
     return B.budget_scenarios(optimal_allocation(budget_inputs(spark, data_dir)))
 
 
 def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio ROAS of the last 60 days under four adverse scenarios."""
     inputs = budget_inputs(spark, data_dir)
     return B.stress_test(inputs.daily, inputs.portfolios, inputs.as_of)
 
 
 def bandit_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget by each campaign's running mean reward within its budget bounds."""
     lines = read_table(spark, data_dir, "campaign_reports")
     state = B.reward_state(read_table(spark, data_dir, "reward_events"))
     return B.bandit_allocation(state, campaign_portfolios(lines),
@@ -131,6 +147,7 @@ def bandit_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled ROAS, spend-weighted volatility and risk ratios per portfolio."""
     lines = read_table(spark, data_dir, "campaign_reports")
     inputs = budget_inputs(spark, data_dir)
     return B.portfolio_roas(clean(lines), campaign_portfolios(lines),
@@ -199,4 +216,5 @@ def _run_stored(spark: SparkSession, path: str, run_id: str) -> bool:
 
 
 def budget_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned allocation per campaign, appended to the allocation history."""
     return run_budget_optimization(spark, data_dir).plan

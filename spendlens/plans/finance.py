@@ -26,10 +26,12 @@ def daily_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product cost rows with repeated rows once and NULL numbers 0."""
     return clean(read_table(spark, data_dir, "product_costs"))
 
 
 def product_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product assigned to each campaign."""
     return FN.campaign_product_map(
         read_table(spark, data_dir, "campaign_reports").select("campaign_id"),
         read_table(spark, data_dir, "product_sales").select("asin"))
@@ -55,19 +57,23 @@ def costed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def true_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved costs, contribution margin and margin-based returns per campaign-day."""
     return costed_rows(spark, data_dir).select(*FN.TRUE_MARGIN_COLUMNS)
 
 
 def working_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working capital tied up per campaign-day, its carrying cost and adjusted return."""
     return FN.with_working_capital(costed_rows(spark, data_dir)).select(
         *FN.WORKING_CAPITAL_COLUMNS)
 
 
 def cash_flow_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each campaign-day's sales turn into cash and their discounted value."""
     return FN.with_cash_flow_timing(costed_rows(spark, data_dir)).select(*FN.CASH_FLOW_COLUMNS)
 
 
 def platform_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platform fees by schedule and the profit left per campaign-day."""
     return FN.with_platform_profitability(daily_campaigns(spark, data_dir)).select(
         *FN.PLATFORM_COLUMNS)
 
@@ -78,15 +84,18 @@ def table_roas_sd(daily: DataFrame) -> float | None:
 
 
 def risk_rows(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
+    """Daily rows with trailing ROAS risk and drawdown columns."""
     daily = base if base is not None else daily_campaigns(spark, data_dir)
     return FN.with_drawdown(FN.with_rolling_risk(daily, table_roas_sd(daily)))
 
 
 def rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 30-row ROAS mean, volatility, Sharpe-style ratio and 95% VaR."""
     return risk_rows(spark, data_dir).select(*FN.RISK_COLUMNS)
 
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running ROAS peak, drawdown, worst drawdown and a 0-100 risk score."""
     return risk_rows(spark, data_dir).select(*FN.DRAWDOWN_COLUMNS)
 
 
@@ -118,6 +127,7 @@ def financial_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend-weighted daily portfolio ROAS and each campaign's correlation with it."""
     return FN.with_portfolio_beta(costed_rows(spark, data_dir)).select(*FN.BETA_COLUMNS)
 
 
@@ -153,42 +163,51 @@ def run_financial_analysis(spark: SparkSession, data_dir: str, start: str = ANAL
 
 
 def financial_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROI measures per campaign-day of the analysis period (written, then read)."""
     return run_financial_analysis(spark, data_dir).roi
 
 
 def composite_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite ROI score per campaign over all dates from default cost shares."""
     return R.composite_roi(clean(read_table(spark, data_dir, "campaign_reports")))
 
 
 def roi_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's returns against industry benchmarks, with a rating."""
     return R.roi_benchmark(composite_roi(spark, data_dir)).select(
         "campaign_id", "metric", "value", "benchmark", "ratio", "difference",
         "percentile_estimate", "rating")
 
 
 def roi_gap_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One prioritized action per missed return target and campaign."""
     return R.roi_gap_actions(composite_roi(spark, data_dir))
 
 
 def npv_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present value of each campaign's receipts and the ROAS measured with it."""
     spend = (clean(read_table(spark, data_dir, "campaign_reports"))
              .groupBy("campaign_id").agg(F.sum("spend").cast("double").alias("spend")))
     return R.npv_roas(read_table(spark, data_dir, "cash_flows"), spend)
 
 
 def incremental_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment, control and incremental ROAS per lift experiment, with significance."""
     return R.incremental_roas(read_table(spark, data_dir, "experiments").dropDuplicates())
 
 
 def campaign_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns ranked by mean composite ROI in the period, with flags."""
     return G.campaign_ranking(roi_rows(spark, data_dir))
 
 
 def platform_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean true ROAS, margin rate and health score per platform."""
     return G.platform_summary(feature_matrix(spark, data_dir))
 
 
 def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row margin, carrying cost, volatility, drawdown and Sharpe summary."""
     rows = costed_rows(spark, data_dir)
     rows = FN.with_working_capital(rows)
     rows = FN.with_drawdown(FN.with_rolling_risk(rows, table_roas_sd(
@@ -197,41 +216,51 @@ def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roi_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre, spread, quartiles and threshold counts of true ROAS in the period."""
     return G.roi_distribution(roi_rows(spark, data_dir))
 
 
 def margin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median margin rate with counts of thin and fat margins."""
     return G.margin_summary(costed_rows(spark, data_dir))
 
 
 def cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of fees, goods and ad spend and their percent shares."""
     return G.cost_breakdown(costed_rows(spark, data_dir))
 
 
 def efficiency_volatility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin efficiency and ROAS volatility, and their change across the table."""
     return G.efficiency_volatility_trend(feature_matrix(spark, data_dir))
 
 
 def wc_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags for unusually high carrying costs and long payment terms."""
     return G.wc_opportunities(FN.with_working_capital(costed_rows(spark, data_dir)))
 
 
 def risk_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign-days per ROAS volatility tercile."""
     return G.risk_buckets(risk_rows(spark, data_dir))
 
 
 def campaign_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean margin rate of the first ten campaigns by id."""
     return G.campaign_margins(roi_rows(spark, data_dir))
 
 
 def breakeven(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of campaign-days with true ROAS of at least 2."""
     return G.breakeven(roi_rows(spark, data_dir))
 
 
 def spend_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of spend and true ROAS, and a spend elasticity."""
     return G.spend_sensitivity(roi_rows(spark, data_dir))
 
 
 def roas_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the last week's true ROAS improves on the weeks before."""
     return G.roas_trend(roi_rows(spark, data_dir))
 

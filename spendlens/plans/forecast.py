@@ -10,6 +10,7 @@ from spendlens.sources.tables import read_table
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline forecast table (mean plus drift, 30 days per campaign)."""
     return FC.trend_baseline(daily_rollup(read_table(spark, data_dir, "campaign_reports")))
 
 
@@ -19,24 +20,30 @@ def trend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declining_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts whose least-squares slope is below -0.01."""
     return FC.declining_campaigns(baseline_forecast(spark, data_dir))
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast total, mean and change between the first and last five days."""
     return FC.forecast_summary(baseline_forecast(spark, data_dir))
 
 
 def forecast_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast volatility, 5% value at risk and central 95% band."""
     return FC.forecast_risk(baseline_forecast(spark, data_dir))
 
 
 def forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast direction from its first and last fifteen days, and growth."""
     return FC.forecast_trend(baseline_forecast(spark, data_dir))
 
 
 def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether weekend forecasts differ from weekday ones by over ten percent."""
     return FC.weekend_effect(baseline_forecast(spark, data_dir))
 
 
 def forecast_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatile, declining, growing and stable flags per forecast."""
     return FC.forecast_signals(baseline_forecast(spark, data_dir))

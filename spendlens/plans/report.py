@@ -47,14 +47,17 @@ def evidence_counts(spark: SparkSession, data_dir: str, weak: DataFrame | None =
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prioritized recommendations with the number of rows behind each."""
     return RP.recommendations(spark, evidence_counts(spark, data_dir))
 
 
 def recommendation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendation counts by priority, a roadmap and the overall confidence."""
     return RP.recommendation_rollup(recommendations(spark, data_dir))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of returns, spend, portfolio return and risk, and status."""
     return RP.executive_summary(spark, finance_jobs.roi_rows(spark, data_dir),
                                 budget_jobs.mean_variance_allocation(spark, data_dir),
                                 recommendations(spark, data_dir))
@@ -70,6 +73,7 @@ def _period_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's KPIs in four sections as (section, kpi, value) rows."""
     return RP.kpi_table(spark, finance_jobs.roi_rows(spark, data_dir),
                         _period_wc(spark, data_dir),
                         attribution_jobs.attribution_run(spark, data_dir),
