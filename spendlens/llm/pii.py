@@ -98,29 +98,33 @@ def _apart_from_known(spans: DataFrame) -> DataFrame:
             .drop("ended", "begins"))
 
 
-def discovered_values(spans: DataFrame, rounds: int = 3, reliable: float = 0.5,
-                      min_seeds: int = 3) -> DataFrame:
+def discovered_values(spans: DataFrame, rounds: int = 4, reliable: float = 0.5,
+                      min_instances: int = 3, doubt: float = 0.2) -> DataFrame:
     """The ``value`` of candidates that reliable context patterns support.
 
-    A pattern needs ``min_seeds`` different seeds beside it.  Its score is the
-    mean score of its instances, with two imagined bad ones.
+    Each round scores patterns by their instances, then candidates by their
+    patterns.  Candidates that reach ``reliable`` count as instances in the
+    next round; one that does not counts against a pattern with the weight
+    ``doubt``.  A pattern needs ``min_instances`` different instances.
     """
     sides = F.array(F.concat(F.lit("before:"), F.lower("left")), F.concat(F.lit("after:"), F.lower("right")))
     edges = materialize(
         spans.select("value", (F.col("kind") != IDENTIFIER).alias("seed"), F.explode(sides).alias("pattern"))
         .where(~F.col("pattern").isin("before:", "after:") & ~F.col("pattern").rlike("[0-9]"))
         .groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("n")))
-    scores = edges.where("seed").select("value", F.lit(1.0).alias("score")).distinct()
+    instances = edges.where("seed").select("value", F.lit(1.0).alias("score")).distinct()
     for _ in range(rounds):
-        patterns = (edges.join(scores.select("value", "score"), "value", "left").groupBy("pattern")
-                    .agg((F.sum(F.col("n") * F.coalesce("score", F.lit(0.0))) / (F.sum("n") + 2)).alias("trust"),
-                         F.count_if("seed").alias("seeds"))
-                    .where(F.col("seeds") >= min_seeds))
-        scores = materialize(
+        found = F.sum(F.col("n") * F.coalesce("score", F.lit(0.0)))
+        against = F.sum(F.when(F.col("score").isNull(), F.col("n") * doubt).otherwise(0.0))
+        patterns = (edges.join(instances, "value", "left").groupBy("pattern")
+                    .agg((found / (found + against + 1)).alias("trust"), F.count("score").alias("instances"))
+                    .where(F.col("instances") >= min_instances))
+        scored = materialize(
             edges.join(patterns, "pattern").groupBy("value")
-            .agg(F.when(F.max("seed"), 1.0).otherwise(F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score"),
-                 F.max("seed").alias("seed")))
-    return scores.where(~F.col("seed") & (F.col("score") >= reliable)).select("value")
+            .agg(F.max("seed").alias("seed"), (F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score")))
+        instances = (edges.where("seed").select("value", F.lit(1.0).alias("score")).distinct()
+                     .unionByName(scored.where(~F.col("seed") & (F.col("score") >= reliable)).drop("seed")))
+    return scored.where(~F.col("seed") & (F.col("score") >= reliable)).select("value")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
