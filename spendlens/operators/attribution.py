@@ -43,12 +43,24 @@ ENSEMBLE_WEIGHTS = {"decay": 0.3, "position": 0.2, "shapley": 0.3, "markov": 0.2
 MICROS_PER_DAY = 86_400_000_000
 
 
-def distinct_touchpoints(touchpoints: DataFrame) -> DataFrame:
-    """Touchpoints with exact repeated rows once and NULL conversion_value 0.
+#: The columns that attribution reads of the touchpoints table.
+JOURNEY_COLUMNS = ("customer_id", "touchpoint_id", "platform", "touchpoint_type", "timestamp",
+                   "campaign_id", "conversion_timestamp", "conversion_value")
 
-    Only conversion_value is filled; other NULLs keep their meaning.
+
+def distinct_touchpoints(touchpoints: DataFrame, columns: tuple[str, ...] = JOURNEY_COLUMNS
+                         ) -> DataFrame:
+    """The needed ``columns`` of each touchpoint once.
+
+    Rows with equal touchpoint_id are copies, so only the id is compared and
+    the other columns of the table are never read.
     """
-    return (touchpoints.dropDuplicates()
+    return touchpoints.select(*columns).dropDuplicates(["touchpoint_id"])
+
+
+def valued_touchpoints(touchpoints: DataFrame) -> DataFrame:
+    """Each touchpoint once with NULL conversion_value 0; other NULLs keep their meaning."""
+    return (distinct_touchpoints(touchpoints)
             .withColumn("conversion_value", F.coalesce(F.col("conversion_value"), F.lit(0.0))))
 
 
@@ -84,7 +96,7 @@ def attribution_weights(tp: DataFrame, basis: str = "row",
     """Add days, the four model weights and the ensemble to distinct touchpoints.
 
     ``tp`` must already hold distinct rows with conversion_value filled
-    (see :func:`distinct_touchpoints`).  Adds: days_to_conversion,
+    (see :func:`valued_touchpoints`).  Adds: days_to_conversion,
     time_decay_weight, normalized_weight, total_touchpoints, position_weight,
     shapley_value, markov_weight, markov_weight_normalized, ensemble_weight,
     ensemble_weight_normalized and attributed_revenue (value x normalized
@@ -174,13 +186,13 @@ def reusable_touchpoints(touchpoints: DataFrame) -> DataFrame:
     lost executor recomputes from the checkpoint, not from the raw table.
     """
     from spendlens.session import materialize
-    return materialize(distinct_touchpoints(touchpoints))
+    return materialize(valued_touchpoints(touchpoints))
 
 
 def ensemble_attribution(touchpoints: DataFrame, basis: str = "row",
                          reuse: bool = True) -> DataFrame:
     """Distinct touchpoints with ensemble weights and attributed revenue."""
-    tp = reusable_touchpoints(touchpoints) if reuse else distinct_touchpoints(touchpoints)
+    tp = reusable_touchpoints(touchpoints) if reuse else valued_touchpoints(touchpoints)
     return attribution_weights(tp, basis=basis)
 
 

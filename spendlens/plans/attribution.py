@@ -101,14 +101,14 @@ def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.revenue_by_channel(journey_attribution(spark, data_dir))
 
 
-def stored_journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Journey attribution checkpointed for jobs that read it several times."""
-    return materialize(journey_attribution(spark, data_dir))
+def stored_journey_attribution(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of the journey attribution, stored for jobs that read them several times."""
+    return materialize(journey_attribution(spark, data_dir).select(*columns))
 
 
 def weak_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touchpoints below the exact lower quartile of attributed revenue (to cut)."""
-    return I.weak_touchpoints(stored_journey_attribution(spark, data_dir))
+    return I.weak_touchpoints(stored_journey_attribution(spark, data_dir, *I.WEAK_COLUMNS))
 
 
 def weak_touchpoints_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,8 @@ def weak_touchpoints_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of journey lengths with each length's share of customers."""
-    return I.journey_lengths(_touchpoints(spark, data_dir).dropDuplicates())
+    return I.journey_lengths(A.distinct_touchpoints(
+        _touchpoints(spark, data_dir), ("customer_id", "touchpoint_id")))
 
 
 def touchpoint_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +129,14 @@ def touchpoint_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common touch-type sequences and the number of distinct sequences."""
-    return I.conversion_paths(_touchpoints(spark, data_dir).dropDuplicates())
+    return I.conversion_paths(A.distinct_touchpoints(
+        _touchpoints(spark, data_dir),
+        ("customer_id", "timestamp", "touchpoint_id", "touchpoint_type")))
 
 
 def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, minimum and maximum days from touch to the journey's conversion."""
-    return I.time_to_conversion(stored_journey_attribution(spark, data_dir))
+    return I.time_to_conversion(stored_journey_attribution(spark, data_dir, "days_to_conversion"))
 
 
 def model_weight_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +151,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and central 95% range of attributed revenue."""
-    return I.attribution_interval(stored_journey_attribution(spark, data_dir))
+    return I.attribution_interval(stored_journey_attribution(spark, data_dir, "attributed_revenue"))
 
 
 def _customer_clv_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ campaign reports, never the wall clock.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,12 +190,9 @@ def run_budget_optimization(spark: SparkSession, data_dir: str, budget: float =
                 "method": F.lit("mean_variance"),
             }).select(*BUDGET_RUN_COLUMNS))
     path = history_path or scratch_path(spark, "allocation-history")
-    run_id = f"{inputs.as_of.isoformat()}-{budget:g}"
-    # The history is append-only: a run already stored (same as-of date and
-    # budget) is not written again, so reruns never duplicate or replace it.
-    if not _run_stored(spark, path, run_id):
-        (plan.withColumn("run_id", F.lit(run_id)).write.mode("append")
-         .partitionBy("run_id").parquet(path))
+    # The history is append-only, and every run reads back its own rows.
+    run_id = f"{inputs.as_of.isoformat()}-{uuid.uuid4().hex}"
+    plan.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
     stored = (spark.read.parquet(path).where(F.col("run_id") == run_id)
               .select(*BUDGET_RUN_COLUMNS))
     stored_alloc = stored.select(*keys, "share", "allocation", "expected_return",
@@ -208,13 +205,6 @@ def run_budget_optimization(spark: SparkSession, data_dir: str, budget: float =
         history_path=path)
 
 
-def _run_stored(spark: SparkSession, path: str, run_id: str) -> bool:
-    try:
-        return not spark.read.parquet(path).where(F.col("run_id") == run_id).isEmpty()
-    except AnalysisException:
-        return False
-
-
 def budget_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned allocation per campaign, appended to the allocation history."""
     return run_budget_optimization(spark, data_dir).plan

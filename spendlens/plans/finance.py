@@ -148,13 +148,19 @@ class FinancialResult:
     path: str | None = None
 
 
+def write_roi(spark: SparkSession, data_dir: str, path: str, start: str = ANALYSIS_START,
+              end: str = ANALYSIS_END) -> DataFrame:
+    """Write the ROI measures of a period to ``path`` and read them back."""
+    roi_rows(spark, data_dir, start, end).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_financial_analysis(spark: SparkSession, data_dir: str, start: str = ANALYSIS_START,
                            end: str = ANALYSIS_END, output_path: str | None = None
                            ) -> FinancialResult:
     """Write the period's ROI table and derive the financial insights from it."""
     path = output_path or scratch_path(spark, "roi")
-    roi_rows(spark, data_dir, start, end).write.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = write_roi(spark, data_dir, path, start, end)
     if stored.isEmpty():
         return FinancialResult("no_data", stored, path=path)
     return FinancialResult("success", stored, G.campaign_ranking(stored),
@@ -164,7 +170,7 @@ def run_financial_analysis(spark: SparkSession, data_dir: str, start: str = ANAL
 
 def financial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROI measures per campaign-day of the analysis period (written, then read)."""
-    return run_financial_analysis(spark, data_dir).roi
+    return write_roi(spark, data_dir, scratch_path(spark, "roi"))
 
 
 def composite_roi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     schema = SCHEMAS.get(name)
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        stored = spark.read.parquet(path)
+        if schema is None:
+            return stored
+        # With a schema, a column that the file lacks would read as NULL.
+        require_columns(stored, name)
+        return spark.read.schema(schema).parquet(path)
     if schema is None:
         raise ValueError(f"no schema for table {name}")
     if fmt == "csv":
@@ -45,6 +49,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 def require_columns(df: DataFrame, table: str,
                     required: tuple[str, ...] | None = None) -> DataFrame:
     """Fail when ``df`` lacks any required column of ``table``."""
+    if required is None and table not in SCHEMAS:
+        raise ValueError(f"unknown table {table}")
     needed = required if required is not None else REQUIRED_COLUMNS.get(table, ())
     missing = [c for c in needed if c not in df.columns]
     if missing:

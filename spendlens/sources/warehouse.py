@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.campaigns import daily_rollup, rolling_metrics
 from spendlens.schemas import WAREHOUSE_TABLES
-from spendlens.sources.tables import clean, require_columns
+from spendlens.sources.tables import require_columns
 
 BATCH_COLUMN = "_batch_date"
 
@@ -36,14 +36,13 @@ def null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
 
 
 def append_distinct(spark: SparkSession, rows: DataFrame, path: str,
-                    batch_key: Column, files_per_key: int = 1) -> DataFrame:
+                    batch_key: Column) -> DataFrame:
     """Append the rows of ``rows`` not yet stored at ``path``; return the table.
 
     ``batch_key`` is an expression over the row (for example the date of
     ingestion).  Equal rows have equal keys, so the anti-join only reads the
-    stored partitions of the keys present in the batch.  New rows are
-    written as ``files_per_key`` files per key (raise it when one key holds
-    more than a task should write).
+    stored partitions of the keys present in the batch.  The write is
+    rebalanced, so a key with many rows is spread over many tasks and files.
     """
     cols = rows.columns
     batch = rows.dropDuplicates().withColumn(BATCH_COLUMN, batch_key)
@@ -57,8 +56,7 @@ def append_distinct(spark: SparkSession, rows: DataFrame, path: str,
         seen = stored.where(in_keys)
         cond = null_safe_equal(batch, seen, cols)
         batch = batch.join(seen, cond, "left_anti")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_key))
-    (batch.repartition(F.col(BATCH_COLUMN), spread)
+    (batch.hint("rebalance", BATCH_COLUMN)
      .write.mode("append").partitionBy(BATCH_COLUMN).parquet(path))
     return spark.read.parquet(path).drop(BATCH_COLUMN).select(*cols)
 
@@ -129,9 +127,9 @@ def write_version(spark: SparkSession, df: DataFrame, base: str,
     return f"{base}/{version}"
 
 
-# Keys that store each cleaned table: equal rows share them, so a reload
-# only reads the partitions its rows could repeat.
-CLEANED_TABLE_KEYS = {
+# Storage keys of the tables: equal rows share them, so a reload only reads
+# the partitions its rows could repeat.
+TABLE_KEYS = {
     "keyword_reports": lambda: F.trunc(F.col("date"), "month"),
     "product_sales": lambda: F.trunc(F.col("date"), "month"),
     "product_costs": lambda: F.trunc(F.col("date"), "month"),
@@ -139,21 +137,27 @@ CLEANED_TABLE_KEYS = {
 }
 
 
+def stored_table(spark: SparkSession, warehouse_path: str, name: str) -> DataFrame:
+    """A stored table with NULL numbers as 0."""
+    return spark.read.parquet(f"{warehouse_path.rstrip('/')}/{name}").drop(BATCH_COLUMN).fillna(0)
+
+
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], warehouse_path: str
                    ) -> DataFrame:
-    """Validate, clean and store the five tables; rebuild the daily campaign table.
+    """Validate and store the five tables; rebuild the daily campaign table.
 
     A missing required column fails the load.  Every table is appended,
     skipping rows already stored, so a reload adds nothing and nothing is
-    deleted.  The daily rollup with trailing metrics is recomputed over all
+    deleted.  Rows are stored as they came, so one with a NULL and one with a
+    0 both stay; :func:`stored_table` turns NULL numbers into 0.  The daily rollup with trailing metrics is recomputed over all
     stored campaign lines, so windows never restart at a batch edge, and
     written as a new version partitioned by date.
     """
     for name in WAREHOUSE_TABLES:
         require_columns(tables[name], name)
     base = warehouse_path.rstrip("/")
-    for name, key in CLEANED_TABLE_KEYS.items():
-        append_distinct(spark, clean(tables[name]), f"{base}/{name}", key())
+    for name, key in TABLE_KEYS.items():
+        append_distinct(spark, tables[name], f"{base}/{name}", key())
     lines = append_distinct(spark, tables["campaign_reports"], f"{base}/campaign_lines",
                             F.trunc(F.col("date"), "month"))
     daily = rolling_metrics(daily_rollup(lines))

@@ -2,56 +2,33 @@
 
 State per campaign is the count and sum of non-null rewards; it does not
 depend on arrival order, so late events simply count when they arrive.  A
-replayed event (same event_id, an exact copy) is dropped by a deduplication
-keyed on event_id and ingested_at, with a watermark on ingested_at bounding
-that state.  After every micro-batch the allocation is recomputed from the
-whole state and published as a snapshot folder named by the batch id; a
-replayed batch adds an attempt that readers ignore, so restarts never
-double count.
+replayed event (same event_id, an exact copy) counts once, also across
+batches.  A batch recomputes the campaigns it has new events for, and the
+allocation follows from the state of all campaigns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlens.operators import budget as B
 from spendlens.schemas import REWARD_EVENTS
-from spendlens.streaming.campaign_daily import (dedupe_by_ingestion, latest_snapshot,
-                                                snapshot_path)
+from spendlens.streaming.groups import current_groups, group_writer
 
 ALLOCATION_COLUMNS = ("portfolio_id", "campaign_id", "rewards", "value", "allocation")
 
 
-def reward_state_stream(events: DataFrame, dedupe_delay: str = "3 days") -> DataFrame:
-    deduped = dedupe_by_ingestion(events, ["event_id"], dedupe_delay)
-    return (deduped.where(F.col("reward").isNotNull()).groupBy("campaign_id")
-            .agg(F.count(F.lit(1)).alias("rewards"), F.sum("reward").alias("reward_sum")))
-
-
-def allocation_writer(sink_path: str, portfolios: DataFrame, bounds: DataFrame):
-    base = sink_path.rstrip("/")
-
-    def write(state: DataFrame, batch_id: int) -> None:
-        alloc = B.bandit_allocation(state, portfolios, bounds).select(*ALLOCATION_COLUMNS)
-        alloc.write.parquet(snapshot_path(base, batch_id))
-    return write
-
-
 def run_bandit_stream(spark: SparkSession, source_path: str, checkpoint_path: str,
                       sink_path: str, portfolios: DataFrame, bounds: DataFrame,
-                      files_per_trigger: int = 1, dedupe_delay: str = "3 days") -> DataFrame:
+                      files_per_trigger: int = 1) -> DataFrame:
     """Process every reward file available under ``source_path`` and stop."""
     events = (spark.readStream.schema(REWARD_EVENTS)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path))
-    query = (reward_state_stream(events, dedupe_delay).writeStream.outputMode("complete")
-             .foreachBatch(allocation_writer(sink_path, portfolios, bounds))
+    query = (events.writeStream
+             .foreachBatch(group_writer(sink_path, ["event_id"], ["campaign_id"], B.reward_state))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = latest_snapshot(spark, sink_path)
-    if latest is None:  # no reward has arrived yet
-        return spark.createDataFrame(
-            [], "portfolio_id bigint, campaign_id string, rewards bigint, value double, "
-                "allocation double")
-    return latest.select(*ALLOCATION_COLUMNS)
+    schema = B.reward_state(spark.createDataFrame([], REWARD_EVENTS)).schema
+    state = current_groups(spark, sink_path, ["campaign_id"], schema)
+    return B.bandit_allocation(state, portfolios, bounds).select(*ALLOCATION_COLUMNS)

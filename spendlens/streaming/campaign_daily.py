@@ -1,114 +1,38 @@
 """Keep the daily campaign rollup current from a stream of report lines.
 
-Lines arrive as Parquet files in ingestion order.  Exact repeated lines are
-counted once across batches: the whole line (ingested_at included) is the
-deduplication key, and a watermark on ingested_at lets Spark forget keys
-that can no longer repeat, so the deduplication state stays bounded.  The
-daily sums have no watermark on ``date``: a line ingested weeks after its
-report date still updates its day.
-
-Each micro-batch publishes the full daily table as a snapshot folder named
-by its batch id.  A batch replayed after a failure writes a new attempt
-folder and readers take one attempt of the latest batch, so the sink is
-idempotent without deleting anything, and a restart resumes from the
-query's checkpoint without losing or double counting lines.
+Lines arrive as Parquet files in any order.  Exact repeated lines
+(ingested_at included) count once, also across batches, and a line that lands
+weeks after its report date still updates its day.  A batch recomputes the
+days it has new lines for; a restart resumes from the query's checkpoint
+without losing or double counting lines.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendlens.operators.campaigns import DAILY_COLUMNS, DAILY_KEY, with_rate_columns
+from spendlens.operators.campaigns import daily_rollup
 from spendlens.schemas import CAMPAIGN_REPORTS
-
-SNAPSHOT_COLUMN = "batch_id"
-
-
-EVENT_TIME = "_ingested_ts"
-
-
-def dedupe_by_ingestion(rows: DataFrame, keys: list[str], delay: str) -> DataFrame:
-    """Drop repeated rows (equal on ``keys``) with state bounded by a watermark.
-
-    Watermarks need a TIMESTAMP column, so ingested_at is cast once; the
-    cast is a function of the row, so equal rows keep equal keys.
-    """
-    timed = rows.withColumn(EVENT_TIME, F.col("ingested_at").cast("timestamp"))
-    return (timed.withWatermark(EVENT_TIME, delay)
-            .dropDuplicates([*keys, EVENT_TIME]).drop(EVENT_TIME))
-
-
-def daily_stream(lines: DataFrame, dedupe_delay: str = "3 days") -> DataFrame:
-    """Streaming daily sums over deduplicated lines (NULL numbers count as 0)."""
-    deduped = dedupe_by_ingestion(lines, lines.columns, dedupe_delay)
-
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0))
-    return deduped.groupBy(*DAILY_KEY).agg(
-        F.sum(z("impressions")).cast("bigint").alias("impressions"),
-        F.sum(z("clicks")).cast("bigint").alias("clicks"),
-        F.sum(F.coalesce(F.col("spend"), F.lit(0.0))).alias("spend"),
-        F.sum(F.coalesce(F.col("sales"), F.lit(0.0))).alias("sales"),
-        F.sum(z("orders")).cast("bigint").alias("orders"))
-
-
-def snapshot_writer(sink_path: str):
-    """foreachBatch body: write the batch's full daily table to its own folder."""
-    base = sink_path.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = with_rate_columns(batch).select(*DAILY_COLUMNS)
-        out.write.parquet(snapshot_path(base, batch_id))
-    return write
-
-
-ATTEMPT_COLUMN = "attempt"
-
-
-def snapshot_path(base: str, batch_id: int) -> str:
-    """A new folder for one write of one batch.
-
-    A replayed batch writes a new attempt folder instead of replacing files,
-    so nothing already written is ever removed; readers use one attempt.
-    """
-    return f"{base}/{SNAPSHOT_COLUMN}={batch_id:012d}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}"
+from spendlens.streaming.groups import current_groups, group_writer
 
 
-def latest_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The most recent published snapshot of a snapshot sink (one attempt of it)."""
-    try:
-        all_batches = spark.read.parquet(sink_path)
-    except AnalysisException:
-        return None
-    last = all_batches.agg(F.max(SNAPSHOT_COLUMN).alias("m")).first()["m"]
-    batch = all_batches.where(F.col(SNAPSHOT_COLUMN) == F.lit(last))
-    first = batch.agg(F.min(ATTEMPT_COLUMN).alias("a")).first()["a"]
-    return batch.where(F.col(ATTEMPT_COLUMN) == F.lit(first)).drop(SNAPSHOT_COLUMN,
-                                                                   ATTEMPT_COLUMN)
+def _daily(lines: DataFrame) -> DataFrame:
+    return daily_rollup(lines.fillna(0), cleaned=True)
 
 
 def run_campaign_daily_stream(spark: SparkSession, source_path: str, checkpoint_path: str,
-                              sink_path: str, files_per_trigger: int = 1,
-                              dedupe_delay: str = "3 days") -> DataFrame:
+                              sink_path: str, files_per_trigger: int = 1) -> DataFrame:
     """Process every line file available under ``source_path`` and stop.
 
     Call again after more files land: the query restarts from its
-    checkpoint and only reads the new files.  Returns the latest snapshot.
+    checkpoint and only reads the new files.  Returns the daily table.
     """
     lines = (spark.readStream.schema(CAMPAIGN_REPORTS)
              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path))
-    query = (daily_stream(lines, dedupe_delay).writeStream.outputMode("complete")
-             .foreachBatch(snapshot_writer(sink_path))
+    query = (lines.writeStream
+             .foreachBatch(group_writer(sink_path, lines.columns, ["date"], _daily))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = latest_snapshot(spark, sink_path)
-    if latest is None:  # no line has arrived yet
-        return spark.createDataFrame([], with_rate_columns(
-            daily_stream(spark.createDataFrame([], CAMPAIGN_REPORTS))).select(*DAILY_COLUMNS)
-            .schema)
-    return latest.select(*DAILY_COLUMNS)
+    schema = _daily(spark.createDataFrame([], CAMPAIGN_REPORTS)).schema
+    return current_groups(spark, sink_path, ["date"], schema)

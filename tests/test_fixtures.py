@@ -96,7 +96,7 @@ def test_position_weights(spark):
                          None, None, None, None, None, ing))
     out = A.ensemble_attribution(_journey(spark, rows)).orderBy("touchpoint_id")
     got = {}
-    for r in A.attribution_weights(A.distinct_touchpoints(_journey(spark, rows))) \
+    for r in A.attribution_weights(A.valued_touchpoints(_journey(spark, rows))) \
             .select("customer_id", "touchpoint_id", "position_weight").collect():
         got.setdefault(r[0], []).append((r[1], r[2]))
     assert [w for _, w in sorted(got["a"])] == [approx(1.0)]

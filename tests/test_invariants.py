@@ -164,11 +164,17 @@ def _land_in_order(df, path, parts=4):
 def test_daily_stream_equals_batch_across_restart(spark, odd_dir):
     lines = read_table(spark, odd_dir, "campaign_reports")
     root = tempfile.mkdtemp(prefix="stream-")
-    chunks = _land_in_order(lines, root)
+    # The oldest lines land last, and some lines land twice.
+    chunks = _land_in_order(lines, root)[::-1]
+    chunks.append(chunks[1])
     src = f"{root}/src"
     for c in chunks[:2]:
         c.coalesce(1).write.mode("append").parquet(src)
     run_campaign_daily_stream(spark, src, f"{root}/ckpt", f"{root}/sink")
+    # What a batch left behind that stopped while it wrote is never read.
+    for table in ("rows", "groups"):
+        half = spark.read.parquet(f"{root}/sink/{table}").where("batch_id = 1").drop("batch_id", "attempt")
+        half.limit(3).write.parquet(f"{root}/sink/{table}/batch_id=1/attempt=a0")
     for c in chunks[2:]:
         c.coalesce(1).write.mode("append").parquet(src)
     streamed = run_campaign_daily_stream(spark, src, f"{root}/ckpt", f"{root}/sink")
@@ -228,20 +234,61 @@ def test_warehouse_load_requires_columns(spark, small_dir):
         warehouse.load_warehouse(spark, tables, tempfile.mkdtemp(prefix="wh-"))
 
 
+def test_missing_columns_and_unknown_tables_are_refused(spark, small_dir):
+    from spendlens.sources.tables import require_columns
+    folder = tempfile.mkdtemp(prefix="short-")
+    lines = read_table(spark, small_dir, "campaign_reports")
+    lines.drop("sales").write.parquet(f"{folder}/campaign_reports.parquet")
+    with pytest.raises(ValueError, match="sales"):
+        read_table(spark, folder, "campaign_reports")
+    with pytest.raises(ValueError, match="unknown table"):
+        require_columns(lines, "campaign_report")
+
+
+def test_warehouse_keeps_rows_that_differ_in_null_and_zero(spark, small_dir):
+    """Two made-up cost rows, one without a fee and one with a fee of 0, loaded twice."""
+    tables = ingest.raw_tables(spark, small_dir)
+    row = tables["product_costs"].where("platform_fees > 0").limit(1)
+    tables["product_costs"] = row.withColumn("platform_fees", F.lit(None).cast("double")).unionByName(
+        row.withColumn("platform_fees", F.lit(0.0)))
+    path = tempfile.mkdtemp(prefix="wh-")
+    for _ in range(2):
+        warehouse.load_warehouse(spark, tables, path)
+    assert [r["platform_fees"] for r in warehouse.stored_table(spark, path, "product_costs").collect()] == [0, 0]
+
+
+def test_budget_runs_return_their_own_plan(spark, small_dir):
+    """Runs that differ by 1 in the budget share a history and keep apart."""
+    path = tempfile.mkdtemp(prefix="runs-") + "/history"
+    totals = [budget.run_budget_optimization(spark, small_dir, amount, history_path=path)
+              .plan.groupBy("portfolio_id").agg(F.sum("allocation").alias("a")).agg(F.max("a")).first()[0]
+              for amount in (1_234_567, 1_234_568)]
+    assert totals[1] - totals[0] == pytest.approx(1, abs=1e-3)
+
+
+def test_attribution_reads_the_needed_columns_only(spark, small_dir):
+    from spendlens.operators import attribution as operators
+    tp = read_table(spark, small_dir, "touchpoints")
+    plan = operators.valued_touchpoints(tp)._jdf.queryExecution().executedPlan().toString()
+    assert "ingested_at" not in plan and "keyword_id" not in plan and "attribution_weight" not in plan
+
+
 def test_feeds_quarantine_invalid_payloads(spark, small_dir):
     from spendlens.sources import feeds
     exports = read_table(spark, small_dir, "api_exports")
     rows, bad = feeds.campaign_feed(exports)
     campaigns = exports.where(F.col("endpoint") == "campaigns")
-    assert bad.count() >= 0
-    assert rows.count() + bad.count() <= campaigns.count()
+    broken = campaigns.where(F.try_parse_json("payload").isNull()).count()
+    assert bad.count() == broken > 0
+    assert 0 < rows.count() <= campaigns.count() - broken
     assert bad.where(F.try_parse_json("payload").isNotNull()).count() == 0
 
 
 def test_plans_push_filters_and_prune_columns(spark, small_dir):
     tp = attribution.period_touchpoints(spark, small_dir, "2025-09-01", "2025-11-30")
     plan = tp.select("customer_id")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "timestamp" in plan
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(timestamp" in pushed or "LessThan" in pushed
     pruned = finance.daily_campaigns(spark, small_dir).select("campaign_id", "spend")
     text = pruned._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in text and "ad_group_id" not in text.split("ReadSchema")[1][:400]
