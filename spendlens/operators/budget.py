@@ -328,8 +328,32 @@ def bandit_allocation(state: DataFrame, portfolios: DataFrame, bounds: DataFrame
                      "value", alloc.alias("allocation"))
 
 
-def portfolio_roas(lines_clean: DataFrame, portfolios: DataFrame,
-                   covariance: DataFrame) -> DataFrame:
+def portfolio_variance(series: DataFrame, weights: DataFrame) -> DataFrame:
+    """The variance of each portfolio's weighted return, as ``_var``.
+
+    Equal to the quadratic form of :func:`return_covariance` with the weights
+    ``w``, but taken from the portfolio's own daily return, so the work grows
+    with the campaigns and not with their pairs.
+    """
+    shape = series.groupBy("portfolio_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.size("series")).alias("_t"),
+        F.bool_or(F.array_min("series") == F.array_max("series")).alias("_any_constant"))
+    held = series.join(weights, ["portfolio_id", "campaign_id"])
+    sums = held.groupBy("portfolio_id").agg(
+        F.sum("w").alias("_sum"), F.sum(F.col("w") * F.col("w")).alias("_squares"))
+    returns = (held.select("portfolio_id", "w", F.posexplode("series").alias("_day", "_value"))
+               .groupBy("portfolio_id", "_day").agg(F.sum(F.col("w") * F.col("_value")).alias("_return"))
+               .groupBy("portfolio_id").agg(F.var_samp("_return").alias("_sample")))
+    ridge = F.when((F.col("_t") <= F.col("_n")) | F.col("_any_constant"),
+                   optimizer.RIDGE * F.col("_squares")).otherwise(0.0)
+    undefined = optimizer.UNDEFINED_COV * F.col("_sum") * F.col("_sum")
+    var = (F.when(F.col("_n") == 1, undefined)
+           .otherwise(F.when(F.col("_t") >= 2, F.col("_sample")).otherwise(undefined) + ridge))
+    return (shape.join(sums, "portfolio_id").join(returns, "portfolio_id")
+            .select("portfolio_id", var.alias("_var")))
+
+
+def portfolio_roas(lines_clean: DataFrame, portfolios: DataFrame, series: DataFrame) -> DataFrame:
     """Pooled ROAS, spend-weighted volatility, Sharpe-style and diversification ratios."""
     per = (lines_clean.groupBy("campaign_id")
            .agg(F.sum("sales").alias("r"), F.sum("spend").alias("s"))
@@ -338,14 +362,7 @@ def portfolio_roas(lines_clean: DataFrame, portfolios: DataFrame,
     total = F.sum("s").over(port)
     per = per.withColumn("w", F.when(total != 0, F.col("s") / F.when(total != 0, total))
                          .otherwise(F.lit(1.0) / F.count(F.lit(1)).over(port)))
-    wa = per.select("portfolio_id", F.col("campaign_id").alias("campaign_a"),
-                    F.col("w").alias("wa"))
-    wb = per.select("portfolio_id", F.col("campaign_id").alias("campaign_b"),
-                    F.col("w").alias("wb"))
-    var = (covariance.join(wa, ["portfolio_id", "campaign_a"])
-           .join(wb, ["portfolio_id", "campaign_b"])
-           .groupBy("portfolio_id")
-           .agg(F.sum(F.col("wa") * F.col("wb") * F.col("cov")).alias("_var")))
+    var = portfolio_variance(series, per.select("portfolio_id", "campaign_id", "w"))
     head = per.groupBy("portfolio_id").agg(
         F.count(F.lit(1)).alias("campaigns"), d0(F.sum("r"), F.sum("s")).alias("roas"))
     out = head.join(var, "portfolio_id", "left").withColumn(

@@ -150,8 +150,7 @@ def portfolio_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled ROAS, spend-weighted volatility and risk ratios per portfolio."""
     lines = read_table(spark, data_dir, "campaign_reports")
     inputs = budget_inputs(spark, data_dir)
-    return B.portfolio_roas(clean(lines), campaign_portfolios(lines),
-                            B.return_covariance(inputs.series))
+    return B.portfolio_roas(clean(lines), campaign_portfolios(lines), inputs.series)
 
 
 BUDGET_RUN_COLUMNS = ("as_of", "method", "portfolio_id", "campaign_id", "mu", "share",
