@@ -129,8 +129,11 @@ def passes(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def order_rules(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES,
-                sample_rows: int = 2000) -> list[Rule]:
-    """Order ``rules`` by rejections per second on at most ``sample_rows`` documents."""
+                sample_rows: int = 2000, seed: int = 5) -> list[Rule]:
+    """Order ``rules`` by rejections per second on about ``sample_rows`` documents.
+
+    Every task measures its own part of the sample, so no text is moved.
+    """
     def measure(batches):
         for batch in batches:
             spent, rejected = [], []
@@ -141,7 +144,8 @@ def order_rules(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] =
             yield pa.RecordBatch.from_pydict(
                 {"rule": [r.name for r in rules], "spent": spent, "rejected": rejected})
 
-    sample = docs.select(F.col(text_col).cast("binary").alias("text")).limit(sample_rows)
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = docs.sample(share, seed).select(F.col(text_col).cast("binary").alias("text"))
     found = (sample.mapInArrow(measure, "rule string, spent double, rejected long")
              .groupBy("rule").agg((F.sum("rejected") / F.sum("spent")).alias("gain")).collect())
     gain = {row["rule"]: row["gain"] for row in found}
