@@ -190,3 +190,8 @@ def ranks_within(df: DataFrame, group: str, order: Sequence[str], out: str = "ra
     return (local.join(offsets.select(group, "_slice", "_offset"), [group, "_slice"])
             .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
             .drop("_slice", "_local", "_offset"))
+
+
+def ranks_overall(df: DataFrame, order: Sequence[str], out: str = "rank") -> DataFrame:
+    """Add ``out`` = 1, 2, ... over the whole table in ``order`` (a total order)."""
+    return ranks_within(df.withColumn("_all", F.lit(1)), "_all", order, out).drop("_all")

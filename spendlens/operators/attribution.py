@@ -58,9 +58,10 @@ def distinct_touchpoints(touchpoints: DataFrame, columns: tuple[str, ...] = JOUR
     return touchpoints.select(*columns).dropDuplicates(["touchpoint_id"])
 
 
-def valued_touchpoints(touchpoints: DataFrame) -> DataFrame:
+def valued_touchpoints(touchpoints: DataFrame, columns: tuple[str, ...] = JOURNEY_COLUMNS
+                       ) -> DataFrame:
     """Each touchpoint once with NULL conversion_value 0; other NULLs keep their meaning."""
-    return (distinct_touchpoints(touchpoints)
+    return (distinct_touchpoints(touchpoints, columns)
             .withColumn("conversion_value", F.coalesce(F.col("conversion_value"), F.lit(0.0))))
 
 
@@ -176,7 +177,8 @@ def attribution_weights(tp: DataFrame, basis: str = "row",
     return out.drop("_n", "_decay_sum", "_markov_sum", "_first", "_last", "_is_first", "_is_last")
 
 
-def reusable_touchpoints(touchpoints: DataFrame) -> DataFrame:
+def reusable_touchpoints(touchpoints: DataFrame, columns: tuple[str, ...] = JOURNEY_COLUMNS
+                         ) -> DataFrame:
     """Distinct touchpoints, checkpointed once.
 
     The weights read the distinct rows twice (journey totals and the rows
@@ -186,7 +188,7 @@ def reusable_touchpoints(touchpoints: DataFrame) -> DataFrame:
     lost executor recomputes from the checkpoint, not from the raw table.
     """
     from spendlens.session import materialize
-    return materialize(valued_touchpoints(touchpoints))
+    return materialize(valued_touchpoints(touchpoints, columns))
 
 
 def ensemble_attribution(touchpoints: DataFrame, basis: str = "row",

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import clip, d1
+from spendlens.functions import clip, d1, ranks_overall
 from spendlens.operators.campaigns import campaign_window
 
 # Default costs when neither a matched nor a same-date cost row exists.
@@ -63,9 +63,9 @@ def campaign_product_map(campaign_ids: DataFrame, products: DataFrame) -> DataFr
         return camps.select("campaign_id", F.concat(
             F.lit("B"), F.lpad(F.replace(F.col("campaign_id"), F.lit("CAMP-"), F.lit("")), 8, "0")
         ).alias("asin"))
-    numbered_c = camps.withColumn(
-        "_slot", F.pmod(F.row_number().over(Window.orderBy("campaign_id")) - 1, F.lit(m)))
-    numbered_p = prods.withColumn("_slot", F.row_number().over(Window.orderBy("asin")) - 1)
+    numbered_c = ranks_overall(camps, ["campaign_id"], "_slot").withColumn(
+        "_slot", F.pmod(F.col("_slot") - 1, F.lit(m)))
+    numbered_p = ranks_overall(prods, ["asin"], "_slot").withColumn("_slot", F.col("_slot") - 1)
     return numbered_c.join(numbered_p, "_slot").select("campaign_id", "asin")
 
 

@@ -8,6 +8,8 @@ exact percentiles stay small however many campaigns there are.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,23 @@ def trend_baseline(daily: DataFrame, targets=TARGETS, horizon: int = HORIZON) ->
         (F.col("m") + F.col("step").cast("double") * drift).alias("predicted"))
 
 
+def forecast_backtest(daily: DataFrame, latest: dt.date, horizon: int = HORIZON) -> DataFrame:
+    """Errors of the baseline forecast over the last ``horizon`` days per campaign and target.
+
+    The forecast only sees rows up to the cutoff, ``horizon`` days before
+    ``latest``.  ``wape`` is NULL if all actual values are 0.
+    """
+    cutoff = latest - dt.timedelta(days=horizon)
+    forecast = trend_baseline(daily.where(F.col("date") <= F.lit(cutoff)), horizon=horizon)
+    actual = (daily.where(F.col("date") > F.lit(cutoff)).groupBy("campaign_id", "date")
+              .agg(*(F.avg(t).alias(t) for t in TARGETS))
+              .unpivot(["campaign_id", "date"], list(TARGETS), "target", "actual"))
+    miss, size = F.col("predicted") - F.col("actual"), F.sum(F.abs("actual"))
+    return (forecast.join(actual, ["campaign_id", "target", "date"]).groupBy("campaign_id", "target")
+            .agg(F.count(F.lit(1)).alias("days"), F.avg(F.abs(miss)).alias("mae"), F.avg(miss).alias("bias"),
+                 F.when(size != 0, F.sum(F.abs(miss)) / F.when(size != 0, size)).alias("wape")))
+
+
 def _ordered(forecast: DataFrame) -> DataFrame:
     g = Window.partitionBy("campaign_id", "target")
     return forecast.withColumns({

@@ -7,23 +7,23 @@ distributed ``orderBy().limit()`` calls with explicit tie-breakers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import exact_quantiles, guarded_corr
+from spendlens.functions import exact_quantiles, guarded_corr, ranks_overall
 
 
 def campaign_ranking(roi_rows: DataFrame, low_score: float = 1.5) -> DataFrame:
     """Mean composite score per campaign, its rank and top/underperformer flags.
 
-    The ranking window runs over the per-campaign table (one row per
-    campaign), never over campaign-day rows.
+    The per-campaign table is ranked in slices, so no task holds all campaigns.
     """
     per = roi_rows.groupBy("campaign_id").agg(
         F.avg("composite_roi_score").alias("mean_composite_score"))
-    rank = F.row_number().over(Window.orderBy(F.col("mean_composite_score").desc(),
-                                              F.col("campaign_id").asc()))
-    return per.withColumn("rank", rank.cast("int")).select(
+    # ascending by the negated score, NULL scores last
+    keyed = per.withColumns({"_unscored": F.col("mean_composite_score").isNull(),
+                             "_score": -F.col("mean_composite_score")})
+    return ranks_overall(keyed, ["_unscored", "_score", "campaign_id"]).select(
         "campaign_id", "mean_composite_score", "rank",
         (F.col("rank") <= 5).alias("top_5"), (F.col("rank") <= 10).alias("top_10"),
         (F.col("mean_composite_score") < low_score).alias("underperforming"))

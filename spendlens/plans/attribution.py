@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import attribution as A
 from spendlens.operators import attribution_insights as I
+from spendlens.operators import channels
 from spendlens.operators.campaigns import daily_rollup, period_filter
 from spendlens.session import materialize, scratch_path
 from spendlens.sources.tables import read_table
@@ -174,3 +175,29 @@ def period_touchpoints(spark: SparkSession, data_dir: str, start: str, end: str)
     """Touchpoints whose timestamp falls on a date in [start, end]."""
     return period_filter(_touchpoints(spark, data_dir), start, end, column="timestamp")
 
+
+def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per channel by the conversions that would be lost without it.
+
+    The transition probabilities between channels are written to a new folder.
+    """
+    tp = A.reusable_touchpoints(_touchpoints(spark, data_dir), channels.CHANNEL_COLUMNS)
+    path = scratch_path(spark, "channel-transitions")
+    channels.channel_transitions(tp).write.parquet(path)
+    return channels.markov_attribution(tp, spark.read.parquet(path))
+
+
+def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per channel by its fair share of the journeys it took part in."""
+    return channels.shapley_attribution(A.valued_touchpoints(
+        _touchpoints(spark, data_dir),
+        ("customer_id", "touchpoint_id", "platform", "touchpoint_type", "conversion_value")))
+
+
+def keyword_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journey-attributed revenue per keyword against its spend, to steer bids."""
+    tp = A.reusable_touchpoints(_touchpoints(spark, data_dir), (
+        "customer_id", "touchpoint_id", "touchpoint_type", "timestamp", "keyword_id",
+        "conversion_timestamp", "conversion_value"))
+    return channels.keyword_attribution(A.attribution_weights(tp, basis="journey"),
+                                        read_table(spark, data_dir, "keyword_reports"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators import forecast as FC
 from spendlens.operators.campaigns import daily_rollup
@@ -47,3 +50,10 @@ def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatile, declining, growing and stable flags per forecast."""
     return FC.forecast_signals(baseline_forecast(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the baseline forecast would have missed each campaign's last 30 days."""
+    lines = read_table(spark, data_dir, "campaign_reports")
+    latest = lines.agg(F.max("date")).first()[0] or dt.date.min + dt.timedelta(days=FC.HORIZON)
+    return FC.forecast_backtest(daily_rollup(lines), latest)
