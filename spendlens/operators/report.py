@@ -73,13 +73,18 @@ SUMMARY_SCHEMA = ("mean_true_roas double, mean_contribution_roas double, total_r
                   "issues bigint, opportunities bigint, next_actions array<string>, status string")
 
 
+def portfolios_of(allocation: DataFrame, *more: str) -> DataFrame:
+    """Each portfolio once, with the return, risk and ``more`` that its rows repeat."""
+    return allocation.groupBy("portfolio_id").agg(
+        *(F.max(c).alias(c) for c in ("expected_return", "expected_risk", *more)))
+
+
 def executive_summary(spark: SparkSession, roi_rows: DataFrame, allocation: DataFrame,
                       recs: DataFrame) -> DataFrame:
     fin = roi_rows.agg(F.avg("true_roas").alias("t"), F.avg("contribution_roas").alias("c"),
                        F.sum("sales").alias("r"), F.sum("spend").alias("s")).first()
-    per_port = allocation.groupBy("portfolio_id").agg(F.max("expected_return").alias("er"),
-                                                     F.max("expected_risk").alias("rk"))
-    port = per_port.agg(F.avg("er").alias("er"), F.avg("rk").alias("rk")).first()
+    port = portfolios_of(allocation).agg(F.avg("expected_return").alias("er"),
+                                         F.avg("expected_risk").alias("rk")).first()
     rec = recs.agg(
         F.count_if(F.col("priority") == "High").alias("issues"),
         F.count_if(F.col("priority") == "Medium").alias("opps"),
@@ -117,8 +122,9 @@ def kpi_table(spark: SparkSession, roi_rows: DataFrame, wc_rows: DataFrame,
     synergy = 0.0
     if plat["k"] and plat["k"] > 1 and plat["m"]:
         synergy = plat["sd"] / plat["m"]
-    port = allocation.agg(F.avg("expected_return").alias("r"), F.avg("expected_risk").alias("k"),
-                          F.avg("sharpe").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    port = (portfolios_of(allocation, "sharpe")
+            .agg(F.avg("expected_return").alias("r"), F.avg("expected_risk").alias("k"),
+                 F.avg("sharpe").alias("s")).first())
     margin_eff = matrix_rows.agg(F.avg("margin_efficiency").alias("m")).first()["m"]
     spend = fin["total_spend"] or 0.0
     orders = fin["orders"] or 0
@@ -142,7 +148,7 @@ def kpi_table(spark: SparkSession, roi_rows: DataFrame, wc_rows: DataFrame,
         ("portfolio", "expected_return", f(port["r"])),
         ("portfolio", "expected_risk", f(port["k"])),
         ("portfolio", "sharpe", f(port["s"])),
-        ("portfolio", "campaigns", f(port["n"])),
+        ("portfolio", "campaigns", float(allocation.count())),
         ("portfolio", "improvement", None if port["r"] is None else port["r"] - 1.0),
         ("efficiency", "cost_per_order", spend / orders if orders > 0 else 0.0),
         ("efficiency", "mean_clv", f(fin["mean_clv"])),

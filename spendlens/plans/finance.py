@@ -13,7 +13,7 @@ from spendlens.operators import summaries as G
 from spendlens.operators.campaigns import daily_rollup, period_filter
 from spendlens.operators.campaigns import unified_dataset as unify
 from spendlens.plans import attribution as attribution_jobs
-from spendlens.session import scratch_path
+from spendlens.session import materialize, scratch_path
 from spendlens.sources.tables import clean, read_table
 
 ANALYSIS_START = "2025-09-01"
@@ -238,7 +238,9 @@ def cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def efficiency_volatility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin efficiency and ROAS volatility, and their change across the table."""
-    return G.efficiency_volatility_trend(feature_matrix(spark, data_dir))
+    # stored once, as the summary reads it five times
+    return G.efficiency_volatility_trend(materialize(feature_matrix(spark, data_dir).select(
+        "campaign_id", "date", "platform", "margin_efficiency", "roas_rolling_std")))
 
 
 def wc_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import finance as FN
 from spendlens.operators import report as RP
+from spendlens.operators.attribution import distinct_touchpoints
 from spendlens.operators.campaigns import period_filter
 from spendlens.plans import attribution as attribution_jobs
 from spendlens.plans import budget as budget_jobs
 from spendlens.plans import finance as finance_jobs
 from spendlens.plans import forecast as forecast_jobs
 from spendlens.plans import models as model_jobs
-from spendlens.session import scratch_path
+from spendlens.session import materialize, scratch_path
 from spendlens.sources import sinks
 from spendlens.sources.tables import read_table
 
@@ -77,7 +78,7 @@ def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.kpi_table(spark, finance_jobs.roi_rows(spark, data_dir),
                         _period_wc(spark, data_dir),
                         attribution_jobs.attribution_run(spark, data_dir),
-                        budget_jobs.mean_variance_allocation(spark, data_dir),
+                        materialize(budget_jobs.mean_variance_allocation(spark, data_dir)),
                         _period_matrix(spark, data_dir))
 
 
@@ -85,7 +86,7 @@ def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account health from mean true ROAS, journey length and model quality."""
     roi = finance_jobs.roi_rows(spark, data_dir)
     mean_roas = roi.agg(F.avg("true_roas").alias("m")).first()["m"]
-    journeys = (read_table(spark, data_dir, "touchpoints").dropDuplicates()
+    journeys = (distinct_touchpoints(read_table(spark, data_dir, "touchpoints"), ("customer_id", "touchpoint_id"))
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
     mean_len = journeys.agg(F.avg("n").alias("m")).first()["m"]
     score = model_jobs.model_reliability(spark, data_dir).first()["mean_score"]
@@ -106,7 +107,7 @@ def _branch(status: dict, name: str, run):
         status[name] = getattr(result, "status", "success")
         return result
     except Exception as exc:  # a failed branch is reported, the others still run
-        status[name] = f"error: {type(exc).__name__}: {exc}"[:500]
+        status[name] = f"error: {type(exc).__name__}: {exc}"
         return None
 
 
@@ -153,7 +154,8 @@ def run_full_analysis(spark: SparkSession, data_dir: str, output_path: str | Non
             spark, data_dir,
             weak=attr.weak_touchpoints if attr is not None and attr.status == "success" else None,
             ranking=fin.campaign_ranking if fin is not None and fin.status == "success" else None,
-            realloc=bud.reallocation if bud is not None else None)
+            realloc=bud.reallocation if bud is not None else None,
+            declining=fc.declining if fc is not None else None)
         table = RP.recommendations(spark, ev)
         table.write.parquet(f"{base}/recommendations")
         out.tables["recommendations"] = spark.read.parquet(f"{base}/recommendations")
