@@ -2,7 +2,7 @@
 
 The daily fact table is reduced on Spark to per-campaign expected returns
 and short daily return series (at most 61 dates); only those reach the
-per-portfolio optimizer.  Every operator handles many portfolios in one job:
+optimizer.  Every operator handles many portfolios in one job:
 windows and groups are keyed by portfolio_id.
 """
 
@@ -10,16 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import clip, d0
-from spendlens.operators import optimizer
-
-# Ship the solver's code with each task so executors need no installed copy.
-cloudpickle.register_pickle_by_value(optimizer)
+from spendlens.operators.allocation import RIDGE, UNDEFINED_COV, optimal_shares
 
+# The return of a campaign on a date without a row.
+GAP_FILL = 3.0
 DEFAULT_BUDGET = 100_000.0
 DEFAULT_RISK_AVERSION = 0.5
 RETURN_WINDOW_DAYS = 30
@@ -79,7 +77,7 @@ def return_series(daily: DataFrame, campaigns: DataFrame, as_of: dt.date,
     dates = per_day.select("portfolio_id", "date").distinct()
     grid = dates.join(keys, "portfolio_id")
     filled = (grid.join(per_day, ["portfolio_id", "campaign_id", "date"], "left")
-              .withColumn("value", F.coalesce(F.col("value"), F.lit(optimizer.GAP_FILL))))
+              .withColumn("value", F.coalesce(F.col("value"), F.lit(GAP_FILL))))
     ordered = F.array_sort(F.collect_list(F.struct("date", "value")))
     return filled.groupBy("portfolio_id", "campaign_id").agg(
         F.transform(ordered, lambda s: s["value"]).alias("series"))
@@ -112,11 +110,11 @@ def return_covariance(series: DataFrame) -> DataFrame:
     dot = F.aggregate(F.zip_with("xa", "xb", lambda x, y: x * y), F.lit(0.0),
                       lambda acc, x: acc + x)
     sample = F.when(F.col("_t") >= 2, dot / (F.col("_t") - 1)).otherwise(
-        F.lit(optimizer.UNDEFINED_COV))
+        F.lit(UNDEFINED_COV))
     ridge = F.when((F.col("campaign_a") == F.col("campaign_b"))
                    & ((F.col("_t") <= F.col("_n")) | F.col("_any_constant")),
-                   F.lit(optimizer.RIDGE)).otherwise(F.lit(0.0))
-    cov = F.when(F.col("_n") == 1, F.lit(optimizer.UNDEFINED_COV)).otherwise(sample + ridge)
+                   F.lit(RIDGE)).otherwise(F.lit(0.0))
+    cov = F.when(F.col("_n") == 1, F.lit(UNDEFINED_COV)).otherwise(sample + ridge)
     return pairs.select("portfolio_id", "campaign_a", "campaign_b", cov.alias("cov"))
 
 
@@ -131,18 +129,8 @@ def share_bounds(campaigns: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def optimize(returns: DataFrame, series: DataFrame, bounds: DataFrame,
              risk_aversions: tuple[float, ...] = (DEFAULT_RISK_AVERSION,)) -> DataFrame:
-    """Mean-variance shares per portfolio and risk aversion.
-
-    Each portfolio's campaigns (mu, bounds, return series) form one group of
-    ``applyInPandas``; the NumPy solver never sees more than one portfolio.
-    """
-    inputs = share_bounds(returns.join(series, ["portfolio_id", "campaign_id"]), bounds)
-    inputs = inputs.select("portfolio_id", "campaign_id", "mu", "lo", "hi", "series")
-    lams = tuple(float(x) for x in risk_aversions)
-
-    def solve(pdf):
-        return optimizer.solve_group(pdf, lams)
-    return inputs.groupBy("portfolio_id").applyInPandas(solve, optimizer.OUTPUT_SCHEMA)
+    """Mean-variance shares per portfolio and risk aversion (see :func:`optimal_shares`)."""
+    return optimal_shares(share_bounds(returns, bounds).drop("days"), series, risk_aversions)
 
 
 def mean_variance_allocation(solved: DataFrame, budget: float = DEFAULT_BUDGET) -> DataFrame:
@@ -345,8 +333,8 @@ def portfolio_variance(series: DataFrame, weights: DataFrame) -> DataFrame:
                .groupBy("portfolio_id", "_day").agg(F.sum(F.col("w") * F.col("_value")).alias("_return"))
                .groupBy("portfolio_id").agg(F.var_samp("_return").alias("_sample")))
     ridge = F.when((F.col("_t") <= F.col("_n")) | F.col("_any_constant"),
-                   optimizer.RIDGE * F.col("_squares")).otherwise(0.0)
-    undefined = optimizer.UNDEFINED_COV * F.col("_sum") * F.col("_sum")
+                   RIDGE * F.col("_squares")).otherwise(0.0)
+    undefined = UNDEFINED_COV * F.col("_sum") * F.col("_sum")
     var = (F.when(F.col("_n") == 1, undefined)
            .otherwise(F.when(F.col("_t") >= 2, F.col("_sample")).otherwise(undefined) + ridge))
     return (shape.join(sums, "portfolio_id").join(returns, "portfolio_id")

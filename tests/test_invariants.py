@@ -19,6 +19,7 @@ from spendlens.sources.tables import read_table
 from spendlens.streaming.bandit import run_bandit_stream
 from spendlens.streaming.campaign_daily import run_campaign_daily_stream
 from tests.conftest import sf_dir
+from tests.test_optimizer import covariance
 
 DATASETS = ["sf0.001", "odd"]
 
@@ -104,7 +105,7 @@ def test_mean_variance_allocation_is_optimal(spark, dataset):
         mu = returns.set_index("campaign_id").loc[ids, "mu"].to_numpy()
         ser = series.set_index("campaign_id").loc[ids, "series"]
         x = np.column_stack([np.asarray(s, dtype=float) for s in ser])
-        cov = optimizer.covariance_from_series(x)
+        cov = covariance(x)
         lo = np.array([bounds["min_share"].get(c) if c in bounds.index else None for c in ids],
                       dtype=float)
         hi = np.array([bounds["max_share"].get(c) if c in bounds.index else None for c in ids],
@@ -294,7 +295,7 @@ def test_plans_push_filters_and_prune_columns(spark, small_dir):
     assert "ReadSchema" in text and "ad_group_id" not in text.split("ReadSchema")[1][:400]
 
 
-def test_only_the_optimizer_runs_python(spark, small_dir):
+def test_tables_are_built_without_python(spark, small_dir):
     plans = [attribution.journey_attribution(spark, small_dir),
              finance.feature_matrix(spark, small_dir),
              budget.expected_returns(spark, small_dir)]
@@ -302,8 +303,6 @@ def test_only_the_optimizer_runs_python(spark, small_dir):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
         assert "FlatMapGroupsInPandas" not in text
-    mva = budget.mean_variance_allocation(spark, small_dir)
-    assert "FlatMapGroupsInPandas" in mva._jdf.queryExecution().executedPlan().toString()
 
 
 def test_touchpoints_schema_reads_ntz(spark, small_dir):
