@@ -37,12 +37,13 @@ EQUAL_SPLIT_RISK = 0.1
 PORTFOLIO_RISK_FREE = 0.12
 
 
-def latest_date(daily: DataFrame) -> dt.date | None:
-    """The as-of date: the latest date of the daily table."""
-    return daily.agg(F.max("date").alias("m")).first()["m"]
+def latest_date(reports: DataFrame) -> dt.date | None:
+    """The as-of date: the latest date of the report lines or daily rows."""
+    return reports.agg(F.max("date").alias("m")).first()["m"]
 
 
-def _since(as_of: dt.date, days: int) -> Column:
+def since(as_of: dt.date, days: int) -> Column:
+    """True for dates from ``days`` before the as-of date on."""
     return F.col("date") >= F.date_sub(F.lit(as_of).cast("date"), days)
 
 
@@ -53,7 +54,7 @@ def expected_returns(daily: DataFrame, portfolios: DataFrame, as_of: dt.date,
     true_roas is the daily roas and the Sharpe ratio is 1, so mu is 1.1 x
     the mean daily ROAS.  Campaigns without a portfolio are left out.
     """
-    recent = daily.where(_since(as_of, window_days)).select(
+    recent = daily.where(since(as_of, window_days)).select(
         "campaign_id", F.col("roas").alias("true_roas"), F.lit(SHARPE_DEFAULT).alias("sharpe"))
     per = recent.groupBy("campaign_id").agg(
         (F.avg("true_roas") * (F.lit(1.0) + F.lit(0.1) * F.avg("sharpe"))).alias("mu"),
@@ -71,7 +72,7 @@ def return_series(daily: DataFrame, campaigns: DataFrame, as_of: dt.date,
     it is bounded by (dates in the window) x (campaigns in the portfolio).
     """
     keys = campaigns.select("portfolio_id", "campaign_id")
-    per_day = (daily.where(_since(as_of, window_days)).join(keys, "campaign_id")
+    per_day = (daily.where(since(as_of, window_days)).join(keys, "campaign_id")
                .groupBy("portfolio_id", "campaign_id", "date")
                .agg(F.avg("roas").alias("value")))
     dates = per_day.select("portfolio_id", "date").distinct()
@@ -178,7 +179,7 @@ def equal_allocation(returns: DataFrame, budget: float = DEFAULT_BUDGET) -> Data
 def current_allocation(daily: DataFrame, portfolios: DataFrame, as_of: dt.date,
                        window_days: int = CURRENT_WINDOW_DAYS) -> DataFrame:
     """Spend per campaign over the last eight dates (as-of minus 7 days on)."""
-    per = (daily.where(_since(as_of, window_days)).groupBy("campaign_id")
+    per = (daily.where(since(as_of, window_days)).groupBy("campaign_id")
            .agg(F.sum("spend").alias("current_spend")))
     return per.join(portfolios, "campaign_id").select("portfolio_id", "campaign_id",
                                                       "current_spend")
@@ -274,7 +275,7 @@ def budget_scenarios(allocation: DataFrame, budget: float = DEFAULT_BUDGET) -> D
 
 def stress_test(daily: DataFrame, portfolios: DataFrame, as_of: dt.date,
                 window_days: int = COVARIANCE_WINDOW_DAYS) -> DataFrame:
-    per = (daily.where(_since(as_of, window_days)).join(portfolios, "campaign_id")
+    per = (daily.where(since(as_of, window_days)).join(portfolios, "campaign_id")
            .groupBy("portfolio_id")
            .agg(d0(F.sum("sales"), F.sum("spend")).alias("baseline_roas")))
     ex = per.select("portfolio_id", "baseline_roas",

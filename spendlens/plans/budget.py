@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import budget as B
 from spendlens.operators.campaigns import campaign_portfolios, daily_rollup
-from spendlens.session import scratch_path
+from spendlens.session import materialize, scratch_path
 from spendlens.sources.tables import clean, read_table
 
 
 @dataclass
 class BudgetInputs:
-    """Shared inputs of the budget jobs for one as-of date."""
+    """Shared inputs of the budget jobs for one as-of date.
+
+    ``daily`` holds the days that the jobs look back on.
+    """
     daily: DataFrame
     portfolios: DataFrame
     as_of: dt.date
@@ -38,11 +41,14 @@ class BudgetInputs:
 
 def budget_inputs(spark: SparkSession, data_dir: str, as_of: dt.date | None = None
                   ) -> BudgetInputs:
-    """Daily rows, portfolios, bounds and the as-of date (default: latest report date)."""
+    """Daily rows, portfolios, bounds and the as-of date (default: latest report date).
+
+    The daily rows and portfolios are stored once, as every job reads them several times.
+    """
     lines = read_table(spark, data_dir, "campaign_reports")
-    daily = daily_rollup(lines)
-    when = as_of if as_of is not None else B.latest_date(daily)
-    return BudgetInputs(daily, campaign_portfolios(lines), when,
+    when = as_of if as_of is not None else B.latest_date(lines)
+    recent = B.since(when, B.COVARIANCE_WINDOW_DAYS)
+    return BudgetInputs(materialize(daily_rollup(lines.where(recent))), materialize(campaign_portfolios(lines)), when,
                         read_table(spark, data_dir, "budget_bounds"))
 
 
