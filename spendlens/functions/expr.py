@@ -69,87 +69,31 @@ def guarded_corr(a, b) -> Column:
 # Exact quantiles in bounded memory
 # --------------------------------------------------------------------------
 
-# Up to this many values the built-in exact ``percentile`` aggregate is used
-# directly; above it, ranks are located by narrowing a value bracket so no
-# task ever holds more than this many values.
-EXACT_LIMIT = 1_000_000
-APPROX_ACCURACY = 10_000
-
-
-def _order_statistic(values: DataFrame, rank: int, n: int, limit: int) -> float:
-    """The value of 0-based ``rank`` in ascending order of column ``v``.
-
-    Keeps a value bracket ``[lo, hi]`` known to contain the rank, with
-    ``offset`` values below it and ``m`` inside.  Each step asks the sketch
-    for a narrower bracket around the rank and confirms it with exact counts;
-    when the sketch misses, the margin doubles.  Once ``m`` fits the limit
-    the bracket is sorted in one task.
-    """
-    lo, hi = -math.inf, math.inf
-    offset, m = 0, n
-    margin = 2.0
-    for _ in range(64):
-        in_bracket = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        if m <= limit:
-            arr = in_bracket.agg(F.sort_array(F.collect_list("v")).alias("a")).first()["a"]
-            return float(arr[rank - offset])
-        local = rank - offset
-        spread = margin * m / APPROX_ACCURACY + 1.0
-        p_lo = max(0.0, (local - spread) / (m - 1))
-        p_hi = min(1.0, (local + spread) / (m - 1))
-        q = in_bracket.agg(F.percentile_approx("v", [p_lo, p_hi], APPROX_ACCURACY)).first()[0]
-        new_lo = lo if p_lo == 0.0 else float(q[0])
-        new_hi = hi if p_hi == 1.0 else float(q[1])
-        row = in_bracket.agg(
-            F.count_if(F.col("v") < new_lo).alias("below"),
-            F.count_if((F.col("v") >= new_lo) & (F.col("v") <= new_hi)).alias("inside"),
-        ).first()
-        below, inside = int(row["below"]), int(row["inside"])
-        if offset + below <= rank < offset + below + inside:
-            if new_lo == new_hi:
-                return new_lo
-            if inside < m:
-                lo, hi, offset, m = new_lo, new_hi, offset + below, inside
-                continue
-            margin /= 4.0
-        else:
-            margin *= 2.0
-    # Not narrowing (extreme ties): walk the distinct values of the bracket.
-    seen = offset
-    for r in in_bracket.groupBy("v").count().orderBy("v").toLocalIterator():
-        seen += r["count"]
-        if rank < seen:
-            return float(r["v"])
-    raise ValueError("rank outside the data")
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    limit: int = EXACT_LIMIT) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
     """Exact, linearly interpolated quantiles of ``column`` (NULLs skipped).
 
-    Matches ``percentile``/``quantile_cont``.  Small inputs use Spark's exact
-    ``percentile``; large ones are checkpointed as a single column and each
-    needed order statistic is found by narrowing a value bracket with
-    ``percentile_approx`` and counts, so memory per task stays bounded.
+    Matches ``percentile``/``quantile_cont``.  Equal values are counted first
+    and the distinct ones sorted in slices, so no task holds the column and a
+    frequent value is one row.  Running counts then tell which values stand at
+    the needed ranks; only those reach the driver.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
+    counted = (df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+               .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+    sliced = range_slices(counted, ["v"])
+    sizes = sliced.groupBy("_slice").agg(F.sum("n").alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0]
+    if not total:
         return [None for _ in probs]
-    if n <= limit:
-        row = values.agg(F.percentile("v", list(probs)).alias("q")).first()
-        return [float(x) for x in row["q"]]
-    from spendlens.session import materialize
-    values = materialize(values)
-    out: list[float | None] = []
-    for p in probs:
-        k = p * (n - 1)
-        r0 = int(math.floor(k))
-        r1 = min(r0 + 1, n - 1)
-        v0 = _order_statistic(values, r0, n, limit)
-        v1 = v0 if r1 == r0 else _order_statistic(values, r1, n, limit)
-        out.append(v0 + (k - r0) * (v1 - v0))
-    return out
+    places = [p * (total - 1) for p in probs]
+    ranks = sorted({rank for k in places for rank in (math.floor(k), math.ceil(k))})
+    # one row per slice
+    before = sizes.select("_slice", (F.sum("size").over(Window.orderBy("_slice")) - F.col("size")).alias("before"))
+    upto = F.sum("n").over(Window.partitionBy("_slice").orderBy("v"))
+    placed = sliced.withColumn("upto", upto).join(before, "_slice").withColumn("upto", F.col("upto") + F.col("before"))
+    held = F.filter(F.array(*(F.lit(rank).cast("long") for rank in ranks)),
+                    lambda rank: (rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")))
+    at = {row["rank"]: row["v"] for row in placed.select("v", F.explode(held).alias("rank")).collect()}
+    return [at[math.floor(k)] + (k - math.floor(k)) * (at[math.ceil(k)] - at[math.floor(k)]) for k in places]
 
 
 # --------------------------------------------------------------------------

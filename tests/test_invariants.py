@@ -48,14 +48,16 @@ def test_journey_revenue_is_conserved(spark, dataset):
         assert got == pytest.approx(total, rel=1e-9)
 
 
-def test_exact_quantiles_bracket_path_matches_percentile(spark):
+def test_exact_quantiles_match_percentile(spark):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=3000), np.zeros(700), np.full(300, 2.5)])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
     probs = [0.0, 0.025, 0.25, 0.5, 0.8, 0.975, 1.0]
     want = df.agg(F.percentile("x", probs)).first()[0]
-    got = exact_quantiles(df, "x", probs, limit=200)
+    got = exact_quantiles(df, "x", probs)
     assert got == pytest.approx(want, rel=1e-12, abs=1e-12)
+    assert exact_quantiles(df.where("x > 1e9"), "x", [0.5, 0.1]) == [None, None]
+    assert exact_quantiles(df.where("x = 2.5").limit(1), "x", [0.0, 0.3]) == [2.5, 2.5]
 
 
 def test_weak_touchpoints_approx_threshold_band(spark, small_dir):
