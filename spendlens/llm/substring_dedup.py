@@ -9,7 +9,12 @@ occurrence with the smallest document id (NULL last), then text hash, then
 position stays; runs of later occurrences that hold ``min_words`` words or
 more are removed, and the removed spans keep their offsets in the original.
 
-NULL and empty texts have no units and come back as they are.  Fully repeated
+A few words that also stand inside another line are no repeated passage, but a
+line that repeats a whole line is one whatever its length.  So lines of under
+``min_words`` words are units once more, which equal only whole lines.
+
+NULL and empty texts have no units and come back as they are.  Lines without a
+word are layout and stay.  Fully repeated
 rows count as one occurrence and get equal results.
 """
 
@@ -27,11 +32,11 @@ _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _BACK = np.uint64(pow(0xC2B2AE3D27D4EB4F, -1, 1 << 64))
 
 
-def unit_starts(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """The first words of the units of a block, ascending."""
+def unit_bounds(words: Words, hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and whether it is a whole short line, for the units of a block in order."""
     n = len(hashes)
     if not n:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     breaks = np.zeros(len(words.data) + 1, np.int32)
     np.cumsum(words.data == 10, out=breaks[1:])
     line = breaks[words.start] + words.text
@@ -42,21 +47,26 @@ def unit_starts(words: Words, hashes: np.ndarray) -> np.ndarray:
         apart = line[k:] != line[:n - k]
         least[k:] &= apart | (hashes[k:] < hashes[:n - k])
         least[:n - k] &= apart | (hashes[:n - k] <= hashes[k:])
-    return np.flatnonzero(new | least)
+    starts, lines = np.flatnonzero(new | least), np.flatnonzero(new)
+    ends, line_ends = np.append(starts[1:], n), np.append(lines[1:], n)
+    short = line_ends - lines < min_words
+    first = np.concatenate([starts, lines[short]])
+    order = np.argsort(first, kind="stable")
+    return (first[order], np.concatenate([ends, line_ends[short]])[order],
+            np.repeat([False, True], [len(starts), short.sum()])[order])
 
 
-def _digests(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of the words of each unit."""
+def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """A hash of the words of each unit, and of whether it is a whole short line."""
     step = np.full(len(hashes) + 1, _STEP)
     back = np.full(len(hashes) + 1, _BACK)
     step[0] = back[0] = 1
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * np.multiply.accumulate(step)[:-1], out=sums[1:])
-    ends = np.append(starts[1:], len(hashes))
-    return mixed((sums[ends] - sums[starts]) * np.multiply.accumulate(back)[starts])
+    return mixed((sums[ends] - sums[starts]) * np.multiply.accumulate(back)[starts] + whole.astype(np.uint64))
 
 
-def unit_digests(text: Column) -> Column:
+def unit_digests(text: Column, min_words: int) -> Column:
     """The digests of each text's units, in order."""
     @F.arrow_udf("array<long>")
     def digests(texts: pa.Array) -> pa.Array:
@@ -64,9 +74,9 @@ def unit_digests(text: Column) -> Column:
         for data, offsets in blocks(texts):
             words = Words(data, offsets, ALNUM, lower=True)
             hashes = words.hashes()
-            starts = unit_starts(words, hashes)
+            starts, ends, whole = unit_bounds(words, hashes, min_words)
             if len(starts):
-                values.append(_digests(hashes, starts))
+                values.append(_digests(hashes, starts, ends, whole))
             counts.append(np.bincount(words.text[starts], minlength=len(words.count)))
         return pa.ListArray.from_arrays(
             pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
@@ -80,15 +90,19 @@ def _cut(text: bytes, repeated: list[int], min_words: int) -> tuple[str, list[di
     data = np.frombuffer(text, np.uint8)
     offsets = np.array([0, len(data)])
     words = Words(data, offsets, ALNUM, lower=True)
-    starts = unit_starts(words, words.hashes())
-    bounds = np.append(starts, len(words.start))
-    units = np.unique(repeated)
-    runs = np.split(units, np.flatnonzero(np.diff(units) > 1) + 1)
-    spans = []
-    for run in runs:
-        first, last = bounds[run[0]], bounds[run[-1] + 1]
-        if last - first >= min_words:
-            spans.append((int(words.start[first]), int(words.end[last - 1])))
+    starts, ends, whole = unit_bounds(words, words.hashes(), min_words)
+    again = np.zeros(len(starts), bool)
+    again[repeated] = True
+    gone = np.zeros(len(words.start) + 2, bool)  # by word, with one that stays on either side
+    for start, end in zip(starts[again & ~whole], ends[again & ~whole], strict=True):
+        gone[start + 1:end + 1] = True
+    edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2)
+    for start, end in edges[edges[:, 1] - edges[:, 0] < min_words]:
+        gone[start + 1:end + 1] = False
+    for start, end in zip(starts[again & whole], ends[again & whole], strict=True):
+        gone[start + 1:end + 1] = True
+    edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2)
+    spans = [(int(words.start[first]), int(words.end[last - 1])) for first, last in edges]
     kept, at = [], 0
     for start, end in spans:
         kept.append(text[at:start])
@@ -109,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(id_col, text_col).alias("row"))
-    units = keyed.select("id", "row", F.posexplode(unit_digests(F.col("text"))).alias("unit", "digest"))
+    units = keyed.select("id", "row", F.posexplode(unit_digests(F.col("text"), min_words)).alias("unit", "digest"))
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "unit")
     first = (units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("digest", "first"))

@@ -263,6 +263,17 @@ def test_whole_lines_are_removed(spark):
     assert found == {1: line, 2: "one\n\ntwo", 3: "!\n"} or found == {1: line, 2: "one\n\ntwo", 3: ""}
 
 
+def test_short_lines_are_removed_where_whole_lines_repeat(spark):
+    """A few words that repeat only a part of a line stay."""
+    texts = ["Share this", "Home\nabout our boats\nthe end", "one\nshare THIS!\ntwo", "Share this",
+             "about our boats", "we share this often", "the end of it", "often", "home\nHome"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["id"]: r for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert [found[i]["text"] for i in range(len(texts))] == [
+        texts[0], texts[1], "one\n!\ntwo", "", "", texts[5], texts[6], texts[7], ""]
+    assert [found[i]["kept_in"] for i in (2, 3, 4, 8)] == [[0], [0], [1], [1]]
+
+
 def test_text_statistics(spark):
     rng = random.Random(10)
     texts = [None, "", " ", "a"]
