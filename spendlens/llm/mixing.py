@@ -6,8 +6,10 @@ there and the excess is shared again by weight.
 
 Whole passes over a source come first.  What is left of its target is a
 subset-sum problem: documents are counted by exact length, every length gets
-its proportional share, and a bounded-knapsack dynamic programme fills the
-rest of the budget.  A seeded hash then picks that many documents of each
+its proportional share, and the rest is shared again over the lengths that
+still fit.  Once at most ``CAPACITY`` words are left, a bounded-knapsack dynamic
+programme fills them; more than that stay open only where every unused document
+is longer than the gap.  A seeded hash then picks that many documents of each
 length.  Only counts by length, which do not grow with the corpus, meet in one
 task; a length with very many documents is spread over hash buckets.
 
@@ -37,20 +39,25 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
     ``budget`` is at most the words of all documents.  Lengths are positive.
     """
-    total = int((lengths * counts).sum())
-    if total == 0 or budget >= total:
-        return counts if total else np.zeros_like(counts)
-    chosen = np.floor(counts * (budget / total)).astype(np.int64)
-    left = budget - int((lengths * chosen).sum())
-    for k in np.argsort(-lengths, kind="stable"):
+    chosen, left = np.zeros_like(counts), budget
+    while True:
+        free = np.where(lengths <= left, counts - chosen, 0)
+        total = int((lengths * free).sum())
+        if total <= left:
+            return chosen + free
+        share = np.floor(free * (left / total)).astype(np.int64)
+        chosen += share
+        left -= int((lengths * share).sum())
+        for k in np.argsort(-lengths, kind="stable"):
+            if left <= CAPACITY:
+                break
+            if lengths[k] <= left and chosen[k] < counts[k]:
+                chosen[k] += 1
+                left -= int(lengths[k])
         if left <= CAPACITY:
             break
-        if lengths[k] <= left and chosen[k] < counts[k]:
-            chosen[k] += 1
-            left -= int(lengths[k])
     if left <= 0:
         return chosen
-    left = min(left, CAPACITY)
     # items of 1, 2, 4, ... documents of a length make up every number of them
     items, reached = [], np.zeros(left + 1, bool)
     by = np.full(left + 1, -1)

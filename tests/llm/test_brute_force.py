@@ -201,6 +201,20 @@ def test_fill_budget_is_exact_where_it_can_be():
         assert budget - lengths.max() < (lengths * chosen).sum() <= budget
 
 
+def test_fill_budget_uses_short_texts_beside_very_long_ones():
+    lengths, counts = np.array([100, 1_000_000]), np.array([20_000, 1])
+    assert (lengths * mixing.fill_budget(lengths, counts, 1_500_000)).sum() == 1_500_000
+    rng = random.Random(13)
+    for _ in range(200):
+        lengths = np.array(sorted(rng.sample(range(1, 100), 3) + rng.sample(range(10_000, 3_000_000), 4)))
+        counts = np.array([rng.randint(1, 30_000) for _ in range(3)] + [rng.randint(1, 3) for _ in range(4)])
+        budget = rng.randint(0, int((lengths * counts).sum()))
+        chosen = mixing.fill_budget(lengths, counts, budget)
+        left = budget - (lengths * chosen).sum()
+        assert (chosen >= 0).all() and (chosen <= counts).all() and left >= 0
+        assert (lengths[chosen < counts] > left).all()
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(words(rng, rng.randint(0, 40))), rng.choice(["a", "b", "B", "é", None, "d", "d", "d", "d"]))
