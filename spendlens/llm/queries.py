@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import (
     decontamination, language_id, licenses, mixing, pii, quality_classifier, quality_rules, simhash,
-    substring_dedup, url_rules,
+    substring_dedup, tokens, url_rules, vector_codes, whitening,
 )
 
 URL_RULES = """
@@ -111,3 +113,39 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                         quality_rules.passes(F.col("text"), rules).alias("passes"))
             .select("doc_id", "found.*", "passes").withColumn("base_failed", failed)
             .select("*", (~F.col("base_failed") & F.col("passes")).alias("kept")).drop("passes"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 32 strongest components, with unit variance on each.
+
+    ``deviation`` is NULL where it does not fit a long.
+    """
+    return (whitening.whiten(_table(spark, data_dir, "embeddings"))
+            .withColumn("deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Digests of each document's tokens and of the text that they decode to.
+
+    The vocabulary defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+    found = tokens.encode_texts(_table(spark, data_dir, "documents"), vocabulary)
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(tokens.decode_tokens(F.col("tokens"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for each embedding, with its error and that of its whole label."""
+    table = _table(spark, data_dir, "embeddings")
+    books = vector_codes.fit_codebooks(table)
+    coded = table.select("vec_id", "label", vector_codes.vector_code(F.col("embedding"), books).alias("found")).where(
+        F.col("found").isNotNull()).select("vec_id", "label", "found.*")
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
