@@ -24,7 +24,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,11 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-PIECE = 1 << 15
+PIECE = 1 << 16
 #: Characters on each side of a join in the first window.
 REACH = 32
 #: Bytes of text that are encoded in one call, and about the bytes of words whose tokens a task remembers.
-BLOCK, WORD_TABLE = 1 << 20, 1 << 27
+BLOCK, WORD_TABLE = 1 << 20, 1 << 25
 
 
 @lru_cache(maxsize=4)
@@ -146,7 +146,7 @@ class Piece(NamedTuple):
 
 def encoded(tokenizer: Tokenizer, text: str) -> Piece:
     found = tokenizer.encode(text, add_special_tokens=False)
-    places = np.array(found.offsets, np.int32).reshape(-1, 2)
+    places = np.fromiter(chain.from_iterable(found.offsets), np.int32, 2 * len(found.ids)).reshape(-1, 2)
     return Piece(text, np.array(found.ids, np.int32), places[:, 0], places[:, 1])
 
 
@@ -250,10 +250,11 @@ def _encode_long(texts: DataFrame, vocabulary: str, piece: int) -> DataFrame:
     def whole(rows: pa.Array) -> pa.Array:
         found = []
         for row in rows:
-            pieces = sorted(row.as_py(), key=lambda p: p["at"])
-            found.append(join_all(_tokenizer(vocabulary), [
-                Piece(p["text"], *(np.array(p["found"][k], np.int32) for k in ("ids", "start", "end")))
-                for p in pieces]).ids)
+            at, text, places = row.values.flatten()
+            columns = [[row.values.to_numpy() for row in column] for column in places.flatten()]
+            order = np.argsort(at.to_numpy())
+            pieces = [Piece(text[int(k)].as_py(), *(column[k] for column in columns)) for k in order]
+            found.append(join_all(_tokenizer(vocabulary), pieces).ids)
         return _lists(found)
 
     pieces = texts.select("key", F.posexplode(halves("text")).alias("at", "text")).repartition("key", "at")
