@@ -132,11 +132,11 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | N
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         vocabulary = file.read()
-    found = tokens.encode_texts(_table(spark, data_dir, "documents"), vocabulary)
+    found = tokens.encode_texts(_table(spark, data_dir, "documents"), vocabulary, round_trip=True)
     return found.select(
         F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(tokens.decode_tokens(F.col("tokens"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:

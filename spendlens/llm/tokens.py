@@ -38,7 +38,7 @@ PIECE = 1 << 16
 #: Characters on each side of a join in the first window.
 REACH = 32
 #: Bytes of text that are encoded in one call, and about the bytes of words whose tokens a task remembers.
-BLOCK, WORD_TABLE = 1 << 20, 1 << 25
+BLOCK, WORD_TABLE = 1 << 20, 1 << 24
 
 
 @lru_cache(maxsize=4)
@@ -133,6 +133,13 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
         pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]), pa.int32()))
 
 
+def _decoded(tokenizer: Tokenizer, lists: pa.ListArray) -> pa.Array:
+    ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0)))
+    ids = lists.flatten().to_numpy()
+    return pa.array([tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in pairwise(ends)],
+                    pa.string())
+
+
 # -- joining pieces ------------------------------------------------------------
 
 class Piece(NamedTuple):
@@ -212,8 +219,11 @@ def join_all(tokenizer: Tokenizer, pieces: list[Piece]) -> Piece:
 
 # -- tables --------------------------------------------------------------------
 
-def _encode_whole(rows: DataFrame, vocabulary: str) -> DataFrame:
-    """``id, tokens`` of rows ``id, text``."""
+RESULT = "tokens array<int>, decoded string"
+
+
+def _encode_whole(rows: DataFrame, vocabulary: str, round_trip: bool) -> DataFrame:
+    """``id, tokens`` and perhaps ``decoded`` of rows ``id, text``."""
     def encode(batches):
         tokenizer, table = _tokenizer(vocabulary), _word_table(vocabulary)
         for batch in batches:
@@ -226,16 +236,19 @@ def _encode_whole(rows: DataFrame, vocabulary: str) -> DataFrame:
                     many = [len(e.ids) for e in found]
                     ids = np.concatenate([np.array(e.ids, np.int32) for e in found])
                 ends = pa.array(np.append(0, np.cumsum(many)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(block)), pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))],
-                    ["id", "tokens"])
+                tokens = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
+                columns = [batch.column(0).slice(first, len(block)), tokens]
+                if round_trip:
+                    columns.append(_decoded(tokenizer, tokens))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
                 first += len(block)
 
-    return rows.mapInArrow(encode, StructType([rows.schema["id"], *StructType.fromDDL("tokens array<int>").fields]))
+    schema = StructType([rows.schema["id"], *StructType.fromDDL(RESULT).fields[:2 if round_trip else 1]])
+    return rows.mapInArrow(encode, schema)
 
 
-def _encode_long(texts: DataFrame, vocabulary: str, piece: int) -> DataFrame:
-    """``key, tokens`` of different texts (``key, text``), encoded in pieces."""
+def _encode_long(texts: DataFrame, vocabulary: str, round_trip: bool, piece: int) -> DataFrame:
+    """``key, found`` of different texts (``key, text``), encoded in pieces."""
     @F.arrow_udf("array<string>")
     def halves(texts: pa.Array) -> pa.Array:
         return pa.array([cuts(t.as_py(), piece) for t in texts], pa.list_(pa.string()))
@@ -246,7 +259,7 @@ def _encode_long(texts: DataFrame, vocabulary: str, piece: int) -> DataFrame:
         return pa.StructArray.from_arrays(
             [_lists([p[k] for p in found]) for k in (1, 2, 3)], ["ids", "start", "end"])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(f"struct<{RESULT}>")
     def whole(rows: pa.Array) -> pa.Array:
         found = []
         for row in rows:
@@ -255,31 +268,33 @@ def _encode_long(texts: DataFrame, vocabulary: str, piece: int) -> DataFrame:
             order = np.argsort(at.to_numpy())
             pieces = [Piece(text[int(k)].as_py(), *(column[k] for column in columns)) for k in order]
             found.append(join_all(_tokenizer(vocabulary), pieces).ids)
-        return _lists(found)
+        tokens = _lists(found)
+        back = _decoded(_tokenizer(vocabulary), tokens) if round_trip else pa.nulls(len(tokens), pa.string())
+        return pa.StructArray.from_arrays([tokens, back], ["tokens", "decoded"])
 
     pieces = texts.select("key", F.posexplode(halves("text")).alias("at", "text")).repartition("key", "at")
     return (pieces.select("key", F.struct("at", "text", places("text").alias("found")).alias("piece"))
-            .groupBy("key").agg(F.collect_list("piece").alias("pieces")).select("key", whole("pieces").alias("tokens")))
+            .groupBy("key").agg(F.collect_list("piece").alias("pieces")).select("key", whole("pieces").alias("found")))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                 piece: int = PIECE) -> DataFrame:
-    """``id, tokens`` for each row; ``vocabulary`` is the content of the file."""
+                 round_trip: bool = False, piece: int = PIECE) -> DataFrame:
+    """``id, tokens`` for each row; ``vocabulary`` is the content of the file.
+
+    A ``round_trip`` adds ``decoded``, the text that the tokens stand for.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.length("text") > piece, F.lit(False))
     long = rows.where(is_long).withColumn("key", F.sha2(F.col("text").cast("binary"), 256))
-    found = _encode_long(long.select("key", "text").dropDuplicates(["key"]), vocabulary, piece)
-    return (_encode_whole(rows.where(~is_long), vocabulary)
-            .unionByName(long.select("id", "key").join(found, "key").select("id", "tokens")))
+    found = _encode_long(long.select("key", "text").dropDuplicates(["key"]), vocabulary, round_trip, piece)
+    short = _encode_whole(rows.where(~is_long), vocabulary, round_trip)
+    return short.unionByName(long.select("id", "key").join(found, "key").select("id", "found.*").select(short.columns))
 
 
 def decode_tokens(tokens: Column, vocabulary: str) -> Column:
     """The text of each list of tokens, special ones included; NULL gives an empty text."""
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        decode = _tokenizer(vocabulary).decode
-        ends = np.cumsum(np.append(0, rows.value_lengths().fill_null(0)))
-        ids = rows.flatten().to_numpy()
-        return pa.array([decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in pairwise(ends)], pa.string())
+        return _decoded(_tokenizer(vocabulary), rows)
 
     return text(tokens)

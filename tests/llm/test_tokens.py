@@ -46,11 +46,11 @@ def test_encode_and_decode_tables(spark, odd_documents, odd_rows, name):
     texts = [*(row[1] for row in odd_rows), *(random_text(rng) for _ in range(40))]
     docs = odd_documents.select("doc_id", "text").union(
         spark.createDataFrame([(100 + k, t) for k, t in enumerate(texts[len(odd_rows):])], "doc_id long, text string"))
-    found = tokens.encode_texts(docs, vocabulary(name), piece=500)
+    found = tokens.encode_texts(docs, vocabulary(name), round_trip=True, piece=500)
     found = found.withColumn("back", tokens.decode_tokens(F.col("tokens"), vocabulary(name))).collect()
     wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert sorted(r["tokens"] for r in found) == sorted(wanted)
-    assert all(r["back"] == tokenizer.decode(r["tokens"], skip_special_tokens=False) for r in found)
+    assert all(r["back"] == r["decoded"] == tokenizer.decode(r["tokens"], skip_special_tokens=False) for r in found)
     by_id = {100 + k: ids for k, ids in enumerate(wanted[len(odd_rows):])}
     assert {r["id"]: r["tokens"] for r in found if (r["id"] or 0) >= 100} == by_id
 
