@@ -147,3 +147,25 @@ def beside_attribution(attributed: DataFrame, reported: DataFrame, keys: list[st
     rows = attributed.unionByName(reported, allowMissingColumns=True)
     measures = [c for c in rows.columns if c not in keys]
     return rows.groupBy(*keys).agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures))
+
+
+PRODUCT_COST_COLUMNS = ("cost_of_goods_sold", "platform_fees", "fulfillment_fees", "storage_fees",
+                        "payment_terms_days", "carrying_cost_rate")
+
+
+def campaign_product_days(lines: DataFrame, sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """Ad results per campaign, platform, day and product, beside the product's own figures.
+
+    Products are brought to one row a day before they are joined, so none
+    multiplies a campaign's row.  What is unknown stays NULL.
+    """
+    day = ["asin", "date"]
+    ads = lines.dropDuplicates().groupBy("campaign_id", "platform", "date", "asin").agg(
+        *(F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("spend", "sales", "orders")))
+    sold = sales.dropDuplicates().groupBy(*day).agg(
+        F.sum("total_sales").alias("total_sales"), F.sum("units_sold").alias("units_sold"),
+        *(F.avg(c).alias(c) for c in ("cost_per_unit", "selling_price", "margin_per_unit")))
+    cost = costs.dropDuplicates(day).select(*day, *PRODUCT_COST_COLUMNS)
+    return ads.join(sold, day, "left").join(cost, day, "left").select(
+        "campaign_id", "platform", "date", "asin", "spend", "sales", "orders", "total_sales", "units_sold",
+        "cost_per_unit", "selling_price", "margin_per_unit", *PRODUCT_COST_COLUMNS)

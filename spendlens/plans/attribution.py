@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import attribution as A
 from spendlens.operators import attribution_insights as I
-from spendlens.operators import channels
+from spendlens.operators import channels, journeys, repeat_purchases
 from spendlens.operators.campaigns import daily_rollup, period_filter
 from spendlens.session import materialize, scratch_path
 from spendlens.sources.tables import read_table
@@ -201,3 +201,18 @@ def keyword_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "conversion_timestamp", "conversion_value"))
     return channels.keyword_attribution(A.attribution_weights(tp, basis="journey"),
                                         read_table(spark, data_dir, "keyword_reports"))
+
+
+def conversion_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversion's value, shared by the customer's touches in the 30 days before it."""
+    return journeys.conversion_credit(_touchpoints(spark, data_dir))
+
+
+def frequent_subpaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of touch types that many journeys share, and how often those convert."""
+    return journeys.frequent_subpaths(_touchpoints(spark, data_dir))
+
+
+def repeat_purchase_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue expected of each customer over the next year."""
+    return repeat_purchases.repeat_purchase_value(repeat_purchases.purchases_of(_touchpoints(spark, data_dir)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import forecast as FC
+from spendlens.operators import seasonal
 from spendlens.operators.campaigns import daily_rollup
 from spendlens.sources.tables import read_table
 
@@ -57,3 +58,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "campaign_reports")
     latest = lines.agg(F.max("date")).first()[0] or dt.date.min + dt.timedelta(days=FC.HORIZON)
     return FC.forecast_backtest(daily_rollup(lines), latest)
+
+
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 30 days of sales and ROAS by trend and weekly cycle, with a band that holds 95%."""
+    return seasonal.seasonal_forecast(read_table(spark, data_dir, "campaign_reports"))

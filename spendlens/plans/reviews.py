@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.operators import experiments
 from spendlens.operators import reviews as V
 from spendlens.operators.campaigns import daily_rollup
 from spendlens.plans import report
@@ -53,3 +54,14 @@ def attribution_by_campaign_day(spark: SparkSession, data_dir: str) -> DataFrame
     reported = clean(read_table(spark, data_dir, "campaign_reports")).groupBy(*keys).agg(
         F.sum("sales").alias("reported_sales"))
     return V.beside_attribution(credited, reported, keys)
+
+
+def experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each experiment's treatment raised the return on spend, with an interval."""
+    return experiments.experiment_lift(read_table(spark, data_dir, "experiments"))
+
+
+def campaign_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's products per day with the product's own sales, prices and costs."""
+    return V.campaign_product_days(*(read_table(spark, data_dir, name) for name in (
+        "campaign_reports", "product_sales", "product_costs")))

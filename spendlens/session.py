@@ -36,6 +36,9 @@ def build_session(master: str | None = None, app_name: str = "spendlens",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streams keep what they know of earlier rows on disk, not in memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Remove a job's own checkpoint files once nothing refers to them.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

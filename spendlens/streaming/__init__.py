@@ -1 +1 @@
-"""Structured Streaming jobs: the daily campaign rollup and the bandit state."""
+"""Structured Streaming jobs: the daily campaign rollup, the bandit state and the retargeting list."""

@@ -3,8 +3,7 @@
 State per campaign is the count and sum of non-null rewards; it does not
 depend on arrival order, so late events simply count when they arrive.  A
 replayed event (same event_id, an exact copy) counts once, also across
-batches.  A batch recomputes the campaigns it has new events for, and the
-allocation follows from the state of all campaigns.
+batches.  The allocation follows from the state of all campaigns.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import budget as B
 from spendlens.schemas import REWARD_EVENTS
-from spendlens.streaming.groups import current_groups, group_writer
+from spendlens.streaming.groups import arriving, current_groups, write_groups
 
 ALLOCATION_COLUMNS = ("portfolio_id", "campaign_id", "rewards", "value", "allocation")
 
@@ -22,13 +21,7 @@ def run_bandit_stream(spark: SparkSession, source_path: str, checkpoint_path: st
                       sink_path: str, portfolios: DataFrame, bounds: DataFrame,
                       files_per_trigger: int = 1) -> DataFrame:
     """Process every reward file available under ``source_path`` and stop."""
-    events = (spark.readStream.schema(REWARD_EVENTS)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path))
-    query = (events.writeStream
-             .foreachBatch(group_writer(sink_path, ["event_id"], ["campaign_id"], B.reward_state))
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    schema = B.reward_state(spark.createDataFrame([], REWARD_EVENTS)).schema
-    state = current_groups(spark, sink_path, ["campaign_id"], schema)
-    return B.bandit_allocation(state, portfolios, bounds).select(*ALLOCATION_COLUMNS)
+    state = B.reward_state(arriving(spark, source_path, REWARD_EVENTS, files_per_trigger))
+    write_groups(state, checkpoint_path, sink_path)
+    known = current_groups(spark, sink_path, ["campaign_id"], state.schema)
+    return B.bandit_allocation(known, portfolios, bounds).select(*ALLOCATION_COLUMNS)

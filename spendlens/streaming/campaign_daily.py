@@ -2,22 +2,17 @@
 
 Lines arrive as Parquet files in any order.  Exact repeated lines
 (ingested_at included) count once, also across batches, and a line that lands
-weeks after its report date still updates its day.  A batch recomputes the
-days it has new lines for; a restart resumes from the query's checkpoint
-without losing or double counting lines.
+weeks after its report date still updates its day.  A restart resumes from the
+query's checkpoint without losing or double counting lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators.campaigns import daily_rollup
+from spendlens.operators.campaigns import DAILY_KEY, daily_rollup
 from spendlens.schemas import CAMPAIGN_REPORTS
-from spendlens.streaming.groups import current_groups, group_writer
-
-
-def _daily(lines: DataFrame) -> DataFrame:
-    return daily_rollup(lines.fillna(0), cleaned=True)
+from spendlens.streaming.groups import arriving, current_groups, write_groups
 
 
 def run_campaign_daily_stream(spark: SparkSession, source_path: str, checkpoint_path: str,
@@ -27,12 +22,7 @@ def run_campaign_daily_stream(spark: SparkSession, source_path: str, checkpoint_
     Call again after more files land: the query restarts from its
     checkpoint and only reads the new files.  Returns the daily table.
     """
-    lines = (spark.readStream.schema(CAMPAIGN_REPORTS)
-             .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path))
-    query = (lines.writeStream
-             .foreachBatch(group_writer(sink_path, lines.columns, ["date"], _daily))
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    schema = _daily(spark.createDataFrame([], CAMPAIGN_REPORTS)).schema
-    return current_groups(spark, sink_path, ["date"], schema)
+    lines = arriving(spark, source_path, CAMPAIGN_REPORTS, files_per_trigger)
+    daily = daily_rollup(lines.dropDuplicates().fillna(0), cleaned=True)
+    write_groups(daily, checkpoint_path, sink_path)
+    return current_groups(spark, sink_path, list(DAILY_KEY), daily.schema)

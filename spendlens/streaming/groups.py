@@ -1,21 +1,26 @@
 """Summaries of groups of rows, kept current by the micro-batches of a stream.
 
-Every batch stores the rows that are not stored yet and summarizes anew the
-groups that these rows belong to, from all their stored rows.  So a row counts
-once and counts whenever it arrives, however late, and a batch costs what it
-changes.  A batch writes to folders of its own and is entered in a log when
-they are complete.  Readers follow the log: an unfinished write is never read,
-and a batch that is replayed after a failure replaces nothing.
+What a batch needs to know of earlier rows is in the query's keyed state: which
+rows it has seen, and what is known of each group so far.  Spark looks up only
+the keys of the rows that arrive, so a batch costs what it changes, however
+long the history is.  There is no watermark: a row counts once and counts
+whenever it arrives.  For a long history, keep the state on disk (RocksDB), as
+sessions from :mod:`spendlens.session` do.
+
+A batch writes the groups that it changed to a folder of its own and is entered
+in a log when they are complete.  Readers follow the log: an unfinished write is
+never read, and a batch that is replayed after a failure replaces nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spendlens.sources.warehouse import null_safe_equal
@@ -23,48 +28,37 @@ from spendlens.sources.warehouse import null_safe_equal
 LOG = "batch_id long, attempt string"
 
 
-def _stored(spark: SparkSession, base: str, table: str, schema: StructType,
-            before: int | None = None) -> DataFrame:
-    """The rows of completed batches, with their ``batch_id``."""
-    whole = StructType([*schema.fields, *StructType.fromDDL(LOG).fields])
-    try:
-        log = spark.read.schema(LOG).parquet(f"{base}/log")
-    except AnalysisException:  # no batch has completed yet
-        return spark.createDataFrame([], whole).drop("attempt")
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    # attempts of a replayed batch hold the same rows: one of them counts
-    complete = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return (spark.read.schema(whole).parquet(f"{base}/{table}")
-            .join(complete, ["batch_id", "attempt"], "left_semi").drop("attempt"))
+def arriving(spark: SparkSession, source_path: str, schema: StructType, files_per_trigger: int) -> DataFrame:
+    """The Parquet files of a folder as a stream, in the order in which they land."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_path)
 
 
-def group_writer(sink_path: str, identity: Sequence[str], group: Sequence[str],
-                 summarize: Callable[[DataFrame], DataFrame]):
-    """foreachBatch body: rows equal on ``identity`` are one row; ``group`` is summarized."""
+def write_groups(groups: DataFrame, checkpoint_path: str, sink_path: str) -> StreamingQuery:
+    """Process all rows that have arrived, store the groups that changed, and stop."""
     base = sink_path.rstrip("/")
 
-    def same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-        return left.join(right, null_safe_equal(left, right, list(columns)), how)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, schema = batch.sparkSession, batch.schema
-        place = f"batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
-        earlier = _stored(spark, base, "rows", schema, batch_id).drop("batch_id")
-        same(batch.dropDuplicates(list(identity)), earlier.select(*identity), identity, "left_anti") \
-            .write.parquet(f"{base}/rows/{place}")
-        new = spark.read.schema(schema).parquet(f"{base}/rows/{place}")
-        changed = new.select(*group).distinct()
-        summarize(same(earlier.unionByName(new), changed, group, "left_semi")) \
-            .write.parquet(f"{base}/groups/{place}")
-        spark.createDataFrame([(batch_id, place.rpartition("=")[2])], LOG).coalesce(1) \
+    def write(changed: DataFrame, batch_id: int) -> None:
+        attempt = f"a{uuid.uuid4().hex}"
+        changed.write.parquet(f"{base}/groups/batch_id={batch_id}/attempt={attempt}")
+        changed.sparkSession.createDataFrame([(batch_id, attempt)], LOG).coalesce(1) \
             .write.mode("append").parquet(f"{base}/log")
-    return write
+
+    query = (groups.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
 
 
 def current_groups(spark: SparkSession, sink_path: str, group: Sequence[str], schema: StructType) -> DataFrame:
     """Each group as the last batch that changed it left it."""
-    groups = _stored(spark, sink_path.rstrip("/"), "groups", schema)
+    base, whole = sink_path.rstrip("/"), StructType([*schema.fields, *StructType.fromDDL(LOG).fields])
+    try:
+        log = spark.read.schema(LOG).parquet(f"{base}/log")
+    except AnalysisException:  # no batch has completed yet
+        return spark.createDataFrame([], schema)
+    # attempts of a replayed batch hold the same groups: one of them counts
+    complete = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    groups = (spark.read.schema(whole).parquet(f"{base}/groups")
+              .join(complete, ["batch_id", "attempt"], "left_semi").drop("attempt"))
     last = groups.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
-    columns = [*group, "batch_id"]
-    return groups.join(last, null_safe_equal(groups, last, columns), "left_semi").drop("batch_id")
+    return groups.join(last, null_safe_equal(groups, last, [*group, "batch_id"]), "left_semi").drop("batch_id")

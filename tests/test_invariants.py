@@ -175,7 +175,7 @@ def test_daily_stream_equals_batch_across_restart(spark, odd_dir):
         c.coalesce(1).write.mode("append").parquet(src)
     run_campaign_daily_stream(spark, src, f"{root}/ckpt", f"{root}/sink")
     # What a batch left behind that stopped while it wrote is never read.
-    for table in ("rows", "groups"):
+    for table in ("groups",):
         half = spark.read.parquet(f"{root}/sink/{table}").where("batch_id = 1").drop("batch_id", "attempt")
         half.limit(3).write.parquet(f"{root}/sink/{table}/batch_id=1/attempt=a0")
     for c in chunks[2:]:
