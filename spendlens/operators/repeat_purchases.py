@@ -30,8 +30,8 @@ def daily_chances(waits: np.ndarray, days: int) -> np.ndarray:
 
     ``waits`` has rows of class, days waited (from 1), whether a purchase ended
     the wait, and how many customers waited so.  Days are taken together, from
-    the first on, until enough purchases are among them; what is left at the end
-    joins the last span, and its chance also holds for all later days.
+    the first on, until enough purchases are among them.  The days after the last
+    such span are one more, whose chance also holds for all later days.
     """
     chances = np.zeros((CLASSES, days + 1))
     for k in range(CLASSES):
@@ -47,7 +47,7 @@ def daily_chances(waits: np.ndarray, days: int) -> np.ndarray:
             if total >= LEAST_EVENTS:
                 edges.append(day + 1)
                 total = 0
-        edges = [*(edges[:-1] if len(edges) > 1 else edges), longest + 1]
+        edges = sorted({*edges, longest + 1})
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             if at_risk[a:b].sum() > 0:
                 chances[k, a:b] = bought[a:b].sum() / at_risk[a:b].sum()

@@ -25,7 +25,7 @@ HORIZON = 30
 #: Fewer dates than this, or a weekday without any, give no weekly cycle.
 LEAST_DATES = 14
 #: A table must span so many days before errors can be measured, and backtests go back so many times.
-LEAST_SPAN, BACKTESTS = 90, 3
+LEAST_SPAN, BACKTESTS = 90, 1
 TARGETS = ("sales", "roas")
 SUMS = {"n": "1D", "t": "t", "y": "y", "tt": "t * t", "ty": "t * y", "yy": "y * y"}
 

@@ -79,7 +79,7 @@ def test_chances_follow_counts():
     # 40 customers bought again on day 2, 60 waited 4 days in vain
     waits = np.array([[0, 2, 1, 40], [0, 4, 0, 60]])
     chances = repeat_purchases.daily_chances(waits, 6)
-    assert chances[0].tolist() == pytest.approx([0, *[40 / (100 + 100 + 60 + 60)] * 6])
+    assert chances[0].tolist() == pytest.approx([0, 40 / 200, 40 / 200, 0, 0, 0, 0])
     # with a constant chance and no second class, what is expected grows by it each day
     assert repeat_purchases.expected_purchases(np.full((3, 9), 0.1), 20)[1, 4] == pytest.approx(2.0)
 
