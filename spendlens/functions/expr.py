@@ -72,28 +72,45 @@ def guarded_corr(a, b) -> Column:
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
     """Exact, linearly interpolated quantiles of ``column`` (NULLs skipped).
 
-    Matches ``percentile``/``quantile_cont``.  Equal values are counted first
-    and the distinct ones sorted in slices, so no task holds the column and a
-    frequent value is one row.  Running counts then tell which values stand at
-    the needed ranks; only those reach the driver.
+    Matches ``percentile``/``quantile_cont``; see :func:`quantiles_by_name`.
     """
-    counted = (df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-               .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-    sliced = range_slices(counted, ["v"])
-    sizes = sliced.groupBy("_slice").agg(F.sum("n").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0]
-    if not total:
-        return [None for _ in probs]
-    places = [p * (total - 1) for p in probs]
-    ranks = sorted({rank for k in places for rank in (math.floor(k), math.ceil(k))})
-    # one row per slice
-    before = sizes.select("_slice", (F.sum("size").over(Window.orderBy("_slice")) - F.col("size")).alias("before"))
-    upto = F.sum("n").over(Window.partitionBy("_slice").orderBy("v"))
-    placed = sliced.withColumn("upto", upto).join(before, "_slice").withColumn("upto", F.col("upto") + F.col("before"))
-    held = F.filter(F.array(*(F.lit(rank).cast("long") for rank in ranks)),
+    values = df.select(F.lit("all").alias("name"), F.col(column).cast("double").alias("v"), F.lit(1).alias("n"))
+    return quantiles_by_name(values, probs).get("all", [None for _ in probs])
+
+
+def quantiles_by_name(values: DataFrame, probs: Sequence[float]) -> dict[str, list[float]]:
+    """Exact quantiles for each ``name`` (a few) of values ``v`` that stand ``n`` times each.
+
+    Equal values are counted first and the distinct ones sorted in slices, so no
+    task holds a column and a frequent value is one row.  Running counts then
+    tell which values stand at the needed ranks; only those reach the driver.
+    Names without a value are left out.
+    """
+    counted = values.where(F.col("v").isNotNull()).groupBy("name", "v").agg(F.sum("n").alias("n"))
+    sliced = range_slices(counted, ["name", "v"])
+    sizes = sliced.groupBy("name", "_slice").agg(F.sum("n").alias("size"))
+    places = {row["name"]: [p * (row["total"] - 1) for p in probs]
+              for row in sizes.groupBy("name").agg(F.sum("size").alias("total")).collect()}
+    if not places:
+        return {}
+    # one row per name and slice
+    before = sizes.select("name", "_slice", (F.sum("size").over(
+        Window.partitionBy("name").orderBy("_slice")) - F.col("size")).alias("before"))
+    upto = F.sum("n").over(Window.partitionBy("name", "_slice").orderBy("v"))
+    placed = (sliced.withColumn("upto", upto).join(before, ["name", "_slice"])
+              .withColumn("upto", F.col("upto") + F.col("before")))
+    ranks = F.create_map(*(F.lit(x) for name, ks in places.items() for x in (
+        name, sorted({rank for k in ks for rank in (math.floor(k), math.ceil(k))}))))
+    held = F.filter(F.element_at(ranks, F.col("name")),
                     lambda rank: (rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")))
-    at = {row["rank"]: row["v"] for row in placed.select("v", F.explode(held).alias("rank")).collect()}
-    return [at[math.floor(k)] + (k - math.floor(k)) * (at[math.ceil(k)] - at[math.floor(k)]) for k in places]
+    at = {(row["name"], row["rank"]): row["v"]
+          for row in placed.select("name", "v", F.explode(held).alias("rank")).collect()}
+
+    def value(name: str, k: float) -> float:
+        low, high = at[name, math.floor(k)], at[name, math.ceil(k)]
+        return low + (k - math.floor(k)) * (high - low)
+
+    return {name: [value(name, k) for k in ks] for name, ks in places.items()}
 
 
 # --------------------------------------------------------------------------

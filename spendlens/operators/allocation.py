@@ -14,16 +14,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators import optimizer
 from spendlens.session import materialize
 
-# Ship the solver's code with each task so executors need no installed copy.
-cloudpickle.register_pickle_by_value(optimizer)
-
 RIDGE = 0.01
 UNDEFINED_COV = 0.01
 PICKED = 1000

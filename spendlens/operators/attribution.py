@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import ranks_within
+from spendlens.functions import quantiles_by_name, ranks_within
 
 
 DECAY_RATE = 0.1
@@ -259,16 +259,14 @@ def matched_medians(touchpoints: DataFrame, means: DataFrame) -> dict[str, float
     """Per campaign feature, the exact median over touchpoints with a known campaign.
 
     Every matched touchpoint carries its campaign's value, so the median over
-    touchpoints is the median of campaign values weighted by touchpoint
-    counts: an exact ``percentile`` with frequencies over a table with one
-    row per campaign.
+    touchpoints is the median of campaign values weighted by touchpoint counts.
     """
     counts = (touchpoints.where(F.col("campaign_id").isNotNull())
-              .groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_touches")))
-    per = counts.join(means, "campaign_id")
-    row = per.agg(*[F.percentile(F.col(c), F.lit(0.5), F.col("_touches")).alias(c)
-                    for c in CAMPAIGN_MEAN_SOURCES]).first()
-    return {c: (row[c] if row is not None else None) for c in CAMPAIGN_MEAN_SOURCES}
+              .groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n")))
+    named = F.create_map(*(x for c in CAMPAIGN_MEAN_SOURCES for x in (F.lit(c), F.col(c))))
+    values = counts.join(means, "campaign_id").select("n", F.explode(named).alias("name", "v"))
+    found = quantiles_by_name(values, [0.5])
+    return {c: found[c][0] if c in found else None for c in CAMPAIGN_MEAN_SOURCES}
 
 
 def campaign_enrichment(weighted: DataFrame, daily: DataFrame | None,

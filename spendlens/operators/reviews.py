@@ -169,3 +169,40 @@ def campaign_product_days(lines: DataFrame, sales: DataFrame, costs: DataFrame)
     return ads.join(sold, day, "left").join(cost, day, "left").select(
         "campaign_id", "platform", "date", "asin", "spend", "sales", "orders", "total_sales", "units_sold",
         "cost_per_unit", "selling_price", "margin_per_unit", *PRODUCT_COST_COLUMNS)
+
+
+def keyword_phrases(keywords: DataFrame, longest: int = 3) -> DataFrame:
+    """Spend and sales per phrase of up to ``longest`` neighbouring words of all keywords.
+
+    Rows are first added up per keyword text, with case and white space made
+    equal, so each text is cut into phrases once.
+    """
+    text = F.trim(F.regexp_replace(F.lower("keyword"), r"(?U)\s+", " "))
+    sums = ("clicks", "orders", "spend", "sales")
+    texts = (keywords.dropDuplicates().withColumn("text", text).where(F.col("text") != "").groupBy("text")
+             .agg(*(F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in sums)).withColumn("all", F.split("text", " ")))
+
+    def phrases(size: int) -> Column:
+        starts = F.when(F.size("all") >= size, F.sequence(F.lit(1), F.size("all") - size + 1)).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(starts, lambda k: F.struct(
+            F.array_join(F.slice("all", k, size), " ").alias("phrase"), F.lit(size).alias("words")))
+
+    held = texts.select(*sums, F.inline(F.array_distinct(F.concat(*map(phrases, range(1, longest + 1))))))
+    return held.groupBy("phrase", "words").agg(
+        F.count(F.lit(1)).alias("keywords"), *(F.sum(c).alias(c) for c in sums)).withColumn(
+        "roas", d1("sales", "spend"))
+
+
+def audience_overlap(touchpoints: DataFrame) -> DataFrame:
+    """How many customers each pair of campaigns shares; only pairs that share one are formed."""
+    reached = touchpoints.where(F.col("campaign_id").isNotNull()).select("campaign_id", "customer_id").distinct()
+    sizes = reached.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("customers"))
+    a, b = (reached.withColumnRenamed("campaign_id", name) for name in ("campaign_a", "campaign_b"))
+    shared = a.join(b, "customer_id").where("campaign_a < campaign_b").groupBy("campaign_a", "campaign_b").agg(
+        F.count(F.lit(1)).alias("shared"))
+    for side in "ab":
+        shared = shared.join(sizes.select(F.col("campaign_id").alias(f"campaign_{side}"),
+                                          F.col("customers").alias(f"customers_{side}")), f"campaign_{side}")
+    return shared.select("campaign_a", "campaign_b", "customers_a", "customers_b", "shared",
+                         (F.col("shared") / F.least("customers_a", "customers_b")).alias("overlap"))

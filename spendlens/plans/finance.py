@@ -99,13 +99,16 @@ def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_rows(spark, data_dir).select(*FN.DRAWDOWN_COLUMNS)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide per campaign-day table with every financial feature column."""
-    rows = costed_rows(spark, data_dir)
+def feature_matrix(spark: SparkSession, data_dir: str, costed: DataFrame | None = None) -> DataFrame:
+    """The wide per campaign-day table with every financial feature column.
+
+    ``costed`` takes :func:`costed_rows` that are stored already.
+    """
+    rows = costed if costed is not None else costed_rows(spark, data_dir)
     rows = FN.with_cash_flow_timing(FN.with_working_capital(rows))
     rows = FN.with_platform_profitability(rows)
     rows = FN.with_drawdown(FN.with_rolling_risk(rows, table_roas_sd(
-        daily_campaigns(spark, data_dir))))
+        costed if costed is not None else daily_campaigns(spark, data_dir))))
     clv = attribution_jobs.campaign_clv(spark, data_dir)
     rows = FN.with_campaign_clv(rows, clv)
     rows = FN.with_financial_health(FN.with_efficiency(rows))
@@ -132,9 +135,9 @@ def campaign_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roi_rows(spark: SparkSession, data_dir: str, start: str = ANALYSIS_START,
-             end: str = ANALYSIS_END) -> DataFrame:
+             end: str = ANALYSIS_END, costed: DataFrame | None = None) -> DataFrame:
     """ROI measures per campaign-day of a period."""
-    rows = period_filter(costed_rows(spark, data_dir), start, end)
+    rows = period_filter(costed if costed is not None else costed_rows(spark, data_dir), start, end)
     return R.with_roi_metrics(rows).select(*R.FINANCIAL_RUN_COLUMNS)
 
 

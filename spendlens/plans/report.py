@@ -64,22 +64,14 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                 recommendations(spark, data_dir))
 
 
-def _period_wc(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = FN.with_working_capital(finance_jobs.costed_rows(spark, data_dir))
-    return period_filter(rows, START, END)
-
-
-def _period_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return period_filter(finance_jobs.feature_matrix(spark, data_dir), START, END)
-
-
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's KPIs in four sections as (section, kpi, value) rows."""
-    return RP.kpi_table(spark, finance_jobs.roi_rows(spark, data_dir),
-                        _period_wc(spark, data_dir),
+    costed = materialize(finance_jobs.costed_rows(spark, data_dir))
+    return RP.kpi_table(spark, finance_jobs.roi_rows(spark, data_dir, START, END, costed),
+                        period_filter(FN.with_working_capital(costed), START, END),
                         attribution_jobs.attribution_run(spark, data_dir),
                         materialize(budget_jobs.mean_variance_allocation(spark, data_dir)),
-                        _period_matrix(spark, data_dir))
+                        period_filter(finance_jobs.feature_matrix(spark, data_dir, costed), START, END))
 
 
 def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,12 +181,14 @@ def _json_rows(df: DataFrame) -> list[dict]:
 
 def export_report(spark: SparkSession, kpi_rows: DataFrame, recs: DataFrame,
                   summary: DataFrame, rollup: DataFrame, output_path: str,
-                  sections: dict[str, DataFrame] | None = None) -> DataFrame:
+                  sections: dict[str, DataFrame] | None = None,
+                  large_sections: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the JSON report, the KPI row with dotted headers and the recommendations.
 
     ``sections`` adds further small report tables (name -> DataFrame) to the
-    JSON report.  Returns the KPIs read back from the written CSV as
-    (name, value) rows.
+    JSON report.  ``large_sections`` may have a row for each campaign: Spark
+    writes them as JSON lines to folders beside the report, which names them.
+    Returns the KPIs read back from the written CSV as (name, value) rows.
     """
     base = output_path.rstrip("/")
     kpi_list = kpi_rows.collect()
@@ -212,6 +206,9 @@ def export_report(spark: SparkSession, kpi_rows: DataFrame, recs: DataFrame,
     }
     for name, table in (sections or {}).items():
         report[name] = _json_rows(table)
+    for name, table in (large_sections or {}).items():
+        table.write.json(f"{base}/{name}_json")
+        report[name] = {"folder": f"{name}_json"}
     spark.createDataFrame([(json.dumps(report, default=str),)], "value string") \
         .coalesce(1).write.text(f"{base}/report_json")
     back = sinks.read_csv(spark, f"{base}/kpis_csv", flat.schema).first()
@@ -228,10 +225,16 @@ def report_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "campaign_ranking": finance_jobs.campaign_ranking(spark, data_dir)
         .where(F.col("top_10") | F.col("underperforming")),
         "platform_summary": finance_jobs.platform_summary(spark, data_dir),
+        "data_quality": ingest.quality_report(spark, data_dir),
+    }
+
+
+def campaign_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The report's sections with a row for each campaign."""
+    return {
         "allocation": budget_jobs.mean_variance_allocation(spark, data_dir),
         "declining_forecasts": forecast_jobs.declining_campaigns(spark, data_dir)
         .where(F.col("declining")),
-        "data_quality": ingest.quality_report(spark, data_dir),
     }
 
 
@@ -243,4 +246,4 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
         RP.executive_summary(spark, finance_jobs.roi_rows(spark, data_dir),
                              budget_jobs.mean_variance_allocation(spark, data_dir), recs),
         RP.recommendation_rollup(recs), scratch_path(spark, "report"),
-        report_sections(spark, data_dir))
+        report_sections(spark, data_dir), campaign_sections(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import experiments
+from spendlens.operators import experiments, response
 from spendlens.operators import reviews as V
 from spendlens.operators.campaigns import daily_rollup
 from spendlens.plans import report
@@ -65,3 +65,18 @@ def campaign_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's products per day with the product's own sales, prices and costs."""
     return V.campaign_product_days(*(read_table(spark, data_dir, name) for name in (
         "campaign_reports", "product_sales", "product_costs")))
+
+
+def keyword_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and sales per word and short phrase of all keywords, to bid on or exclude."""
+    return V.keyword_phrases(read_table(spark, data_dir, "keyword_reports"))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers each pair of campaigns reaches both, to stop paying twice."""
+    return V.audience_overlap(read_table(spark, data_dir, "touchpoints"))
+
+
+def spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each campaign's sales respond to its spend, to see where more still pays."""
+    return response.spend_response(read_table(spark, data_dir, "campaign_reports"))

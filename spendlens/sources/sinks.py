@@ -8,7 +8,7 @@ with :func:`read_csv`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -47,13 +47,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], base_path: str
                       ) -> DataFrame:
-    """Write each table to ``<base_path>/<name>`` and count the rows written.
-
-    The count is taken from the written folder, so it also checks the write.
-    """
+    """Write each table to ``<base_path>/<name>`` and count the rows while they are written."""
     rows = []
     for name, df in tables.items():
         path = f"{base_path.rstrip('/')}/{name}"
-        write_csv(df, path)
-        rows.append((name, read_csv(spark, path, df.schema).count()))
+        written = Observation()
+        write_csv(df.observe(written, F.count(F.lit(1)).alias("rows")), path)
+        rows.append((name, written.get["rows"]))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")

@@ -356,13 +356,14 @@ def test_report_export_round_trip(spark, small_dir):
                                       ("portfolio", "sharpe", None)], RP.KPI_SCHEMA)
     summary = spark.createDataFrame([], RP.SUMMARY_SCHEMA)
     back = report.export_report(spark, kpi_rows, recs, summary, RP.recommendation_rollup(recs),
-                                out, {"extra": recs.select("rule")})
+                                out, {"extra": recs.select("rule")}, {"campaigns": recs.select("rule")})
     assert {r[0]: r[1] for r in back.collect()} == {"financial.total_spend": 12.5,
                                                     "portfolio.sharpe": None}
     text = open(glob.glob(os.path.join(local_path(out), "report_json", "part-*"))[0]).read()
     doc = json.loads(text)
     assert doc["kpis"]["financial"]["total_spend"] == 12.5
     assert len(doc["recommendations"]) == recs.count() == len(doc["extra"])
+    assert spark.read.json(os.path.join(out, doc["campaigns"]["folder"])).count() == recs.count()
     rec_back = sinks.read_csv(spark, os.path.join(out, "recommendations_csv"), recs.schema)
     assert rec_back.exceptAll(recs).count() == 0 and recs.exceptAll(rec_back).count() == 0
 
