@@ -119,15 +119,17 @@ def test_edit_distance():
         assert decontamination.least_distance(np.array(item), np.array(text, int))[0] == plain_distance(item, text)
 
 
-@pytest.mark.parametrize(("share", "recall"), [(0, 1), (0.1, 0.95), (0.2, 0.8)])
-def test_recall_of_edited_passages(share, recall):
-    rng = random.Random(3)
-    items = [words(rng, rng.randint(8, 60)) for _ in range(150)]
+@pytest.mark.parametrize("length", [1, 2, 5, 7, 8, 9, 10, 12, 14, 15, 19, 20, 24, 30, 60])
+@pytest.mark.parametrize("edited", [False, True])
+def test_passages_of_every_length_are_found(length, edited):
+    """All that stand word for word, and 90 % or more of those with a fifth of their words edited."""
+    rng = random.Random(length)
+    items = [[*words(rng, length - 1), f"item{i}"] for i in range(200)]
     index = decontamination.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
     hit = 0
     for i, item in enumerate(items):
         copy = list(item)
-        for _ in range(int(share * len(item))):
+        for _ in range(int(0.2 * length) if edited and length >= decontamination.MIN_WORDS else 0):
             at = rng.randrange(len(copy))
             copy[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"]])
         text = " ".join([*words(rng, 80), *copy, *words(rng, 80)])
@@ -135,7 +137,19 @@ def test_recall_of_edited_passages(share, recall):
         _, found = index.passages(data, np.array([0, len(data)]))
         hit += i in {index.ids[k] for k in found[:, 1]}
         assert not set(found[:, 1].tolist()) - {i}
-    assert hit / len(items) >= recall
+    assert hit / len(items) >= (0.9 if edited and length >= decontamination.MIN_WORDS else 1)
+
+
+def test_short_items_and_ids_of_any_type(spark):
+    """Items of a few words are found wherever all their words stand together."""
+    docs = spark.createDataFrame([(1, "What is the capital of Peru? What is: THE capital"), (2, "the is what capital")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([("q-1", "what is the capital"), ("q-2", "peru"), (None, "of chile")],
+                                  "item_id string, text string")
+    found = decontamination.find_leaks(docs, items)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "q-1", 0, 19, 0), (1, "q-1", 29, 49, 0), (1, "q-2", 23, 27, 0)]
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, items).collect()] == [2]
 
 
 # -- personal data -----------------------------------------------------------
