@@ -5,8 +5,10 @@ their format.  They are the seeds of a bootstrapped extraction: the words next
 to them are patterns, and every other token that looks like an identifier is a
 candidate wherever such a word stands beside it.  Patterns and instances form
 a weighted graph.  Scores go back and forth: a pattern is as reliable as the
-instances it picks out, and a candidate as likely as the patterns around it.
-Candidates that reliable patterns support are reported as ``identifier``.
+share of all its places in the corpus that instances fill, and a candidate as
+likely as the patterns around it.  So common words prove nothing, whatever
+stands beside them.  This goes on until no candidate is added.  Those that
+reliable patterns support are reported as ``identifier``.
 
 All work is DataFrame operations.  Positions are code points.  NULL and empty
 texts hold nothing.  Repeated rows get equal results.  Without any seed there
@@ -73,17 +75,21 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """``row, kind, start, end, value, left, right`` of all matches of ``docs`` (``row, text``)."""
+    """``row, kind, start, end, value, left, right, copies`` of all matches of ``docs`` (``row, text``).
+
+    Equal rows count as one with so many ``copies``.
+    """
     text = F.col("text")
     matches = F.concat(*(_matches(text, kind, p) for kind, p in [*FORMATS.items(), (IDENTIFIER, CANDIDATE)]))
     found = (docs.where(text.contains("@") | text.rlike("[0-9]"))
              .select("row", F.explode(matches).alias("m")).select("row", "m.*")
-             .dropDuplicates(["row", "kind", "nth"]))
+             .groupBy("row", "kind", "nth").agg(
+                 *(F.first(c).alias(c) for c in ("gap", "value", "left", "right")), F.count(F.lit(1)).alias("copies")))
     so_far = Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")
     return (found.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
             .where(is_valid(F.col("kind"), F.col("value")))
-            .select("row", "kind", "start", "end", "value", "left", "right"))
+            .select("row", "kind", "start", "end", "value", "left", "right", "copies"))
 
 
 def _apart_from_known(spans: DataFrame) -> DataFrame:
@@ -98,33 +104,58 @@ def _apart_from_known(spans: DataFrame) -> DataFrame:
             .drop("ended", "begins"))
 
 
-def discovered_values(spans: DataFrame, rounds: int = 4, reliable: float = 0.5,
-                      min_instances: int = 3, doubt: float = 0.2) -> DataFrame:
+def context_graph(spans: DataFrame, docs: DataFrame, reliable: float) -> DataFrame:
+    """``side, word, value, seed, n, places, others, seen`` for patterns that can become reliable.
+
+    A pattern is a word before or after a span.  It has ``places`` in the
+    corpus, ``others`` of them beside no candidate.  ``seen`` counts the places
+    of the value.  Words that stand beside other things too often are dropped:
+    no instance can make them reliable.
+    """
+    sides = F.array(F.struct(F.lit("before").alias("side"), F.lower("left").alias("word")),
+                    F.struct(F.lit("after").alias("side"), F.lower("right").alias("word")))
+    beside = (spans.withColumn("seed", F.col("kind") != IDENTIFIER)
+              .groupBy("value", "left", "right").agg(F.max("seed").alias("seed"), F.sum("copies").alias("n"))
+              .select("value", "seed", "n", F.explode(sides).alias("p")).select("value", "seed", "n", "p.*")
+              .where((F.col("word") != "") & ~F.col("word").rlike("[0-9]"))
+              .groupBy("side", "word", "value").agg(F.max("seed").alias("seed"), F.sum("n").alias("n")))
+    words = (docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("places")))
+    able = (beside.groupBy("side", "word").agg(F.sum("n").alias("filled"))
+            .join(words, "word").withColumn("others", F.greatest(F.col("places") - F.col("filled"), F.lit(0)))
+            .where(F.col("filled") >= reliable * (F.col("filled") + F.col("others"))))
+    seen = (spans.where(F.col("kind") == IDENTIFIER).groupBy("value").agg(F.sum("copies").alias("seen")))
+    return beside.join(able.drop("filled"), ["side", "word"]).join(seen, "value", "left")
+
+
+def discovered_values(spans: DataFrame, docs: DataFrame, reliable: float = 0.5,
+                      support: float = 0.25, min_instances: int = 3, doubt: float = 0.1) -> DataFrame:
     """The ``value`` of candidates that reliable context patterns support.
 
     Each round scores patterns by their instances, then candidates by their
-    patterns.  Candidates that reach ``reliable`` count as instances in the
-    next round; one that does not counts against a pattern with the weight
-    ``doubt``.  A pattern needs ``min_instances`` different instances.
+    patterns.  A pattern is reliable if instances fill the share ``reliable`` of
+    its places, with ``min_instances`` different ones.  A candidate becomes an
+    instance if such patterns stand at the share ``support`` of its own places,
+    before or after it; until then it counts against a pattern with the weight
+    ``doubt``, where any other word counts in full.  Trust can only grow, so the
+    rounds end when none adds a candidate.
     """
-    sides = F.array(F.concat(F.lit("before:"), F.lower("left")), F.concat(F.lit("after:"), F.lower("right")))
-    edges = materialize(
-        spans.select("value", (F.col("kind") != IDENTIFIER).alias("seed"), F.explode(sides).alias("pattern"))
-        .where(~F.col("pattern").isin("before:", "after:") & ~F.col("pattern").rlike("[0-9]"))
-        .groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("n")))
-    instances = edges.where("seed").select("value", F.lit(1.0).alias("score")).distinct()
-    for _ in range(rounds):
-        found = F.sum(F.col("n") * F.coalesce("score", F.lit(0.0)))
-        against = F.sum(F.when(F.col("score").isNull(), F.col("n") * doubt).otherwise(0.0))
-        patterns = (edges.join(instances, "value", "left").groupBy("pattern")
-                    .agg((found / (found + against + 1)).alias("trust"), F.count("score").alias("instances"))
-                    .where(F.col("instances") >= min_instances))
-        scored = materialize(
-            edges.join(patterns, "pattern").groupBy("value")
-            .agg(F.max("seed").alias("seed"), (F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score")))
-        instances = (edges.where("seed").select("value", F.lit(1.0).alias("score")).distinct()
-                     .unionByName(scored.where(~F.col("seed") & (F.col("score") >= reliable)).drop("seed")))
-    return scored.where(~F.col("seed") & (F.col("score") >= reliable)).select("value")
+    edges = materialize(context_graph(spans, docs, reliable))
+    seeds = edges.where("seed").select("value").distinct()
+    found, known, before = edges.where(~F.col("seed")).select("value").limit(0), 0, -1
+    while known > before:
+        instances = seeds.unionByName(found).withColumn("sure", F.lit(True))
+        filled = F.sum(F.when(F.col("sure"), F.col("n")).otherwise(0))
+        against = F.sum(F.when(F.col("sure").isNull(), F.col("n") * doubt).otherwise(0.0)) + F.max("others")
+        patterns = (edges.join(instances, "value", "left").groupBy("side", "word")
+                    .agg((filled / (filled + against)).alias("trust"), F.count("sure").alias("instances"))
+                    .where((F.col("instances") >= min_instances) & (F.col("trust") >= reliable)))
+        likely = F.sum(F.col("n") * F.col("trust")) / F.max("seen")
+        found = materialize(
+            edges.where(~F.col("seed")).join(patterns, ["side", "word"]).groupBy("value", "side")
+            .agg(likely.alias("score")).where(F.col("score") >= support).select("value").distinct())
+        before, known = known, found.count()
+    return found
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,9 +163,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``row`` is ``document_key`` of id and text.
     """
-    spans = materialize(_apart_from_known(find_spans(
-        docs.select(document_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")))))
-    unseen = discovered_values(spans)
+    texts = docs.select(document_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    spans = materialize(_apart_from_known(find_spans(texts)))
+    unseen = discovered_values(spans, texts)
     return (spans.where(F.col("kind") != IDENTIFIER)
             .unionByName(spans.where(F.col("kind") == IDENTIFIER).join(unseen, "value", "left_semi"))
             .select("row", "kind", "start", "end"))

@@ -202,6 +202,36 @@ def test_context_finds_unseen_identifiers(spark):
     assert [masked[31], masked[32]] == unseen[1:]
 
 
+def test_customer_codes_are_found_and_numbers_in_prose_are_not(spark):
+    """Made-up codes stand where phone numbers and addresses do, or only where other codes do."""
+    rng = random.Random(14)
+
+    def code():
+        return "".join(rng.choices("ABCDEFGHJK", k=4)) + "".join(rng.choices("0123456789", k=5))
+
+    def prose():
+        return " ".join(rng.choices([*SYLLABLES, "the", "of", "and"], k=30))
+
+    first, second, numbers = [code() for _ in range(60)], [code() for _ in range(60)], []
+    texts = [f"{prose()} account {rng.choice([f'+1 415 555 {k:04d}', f'user{k}@example.org'])} {prose()}"
+             for k in range(40)]
+    texts += [f"{prose()} account {c} {prose()}" for c in first]
+    # a longer chain: these share no word with the known formats, but one with the codes above
+    texts += [f"{prose()} ref {c} {prose()}" for c in first[:30] + second]
+    for k in range(80):  # card-like numbers that fail their check, and valid ones, beside common words
+        number = f"{rng.randrange(10**15, 10**16)}"
+        numbers.append(number)
+        texts.append(f"{prose()} the {number} of {prose()} the 4111111111111111 of {prose()}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = docs.unionAll(docs.where("doc_id % 7 = 0")).repartition(4)
+    masked = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(docs).collect()}
+    left = " ".join(masked.values())
+    wanted = {c for c in first + second if c not in left}
+    wrong = [n for i, n in enumerate(numbers) if "<identifier>" in masked[len(texts) - 80 + i]]
+    assert len(wanted) >= 0.9 * 120
+    assert len(wrong) <= 0.1 * len(wanted) and not wrong
+
+
 # -- mixing ------------------------------------------------------------------
 
 def test_fill_budget_is_exact_where_it_can_be():
