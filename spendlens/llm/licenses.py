@@ -5,10 +5,11 @@ the tag of an SPDX identifier among a text's lower-case words.  The expression
 behind a tag, such as ``MIT OR (GPL-2.0-only WITH Classpath-exception-2.0)``,
 is parsed with the shunting-yard algorithm: its licences become labels, and it
 is permissive if and/or/with leave a way to use the text under a permissive
-licence.
+licence.  Only names that follow those of known licence families count, so prose
+behind an expression is no part of it.
 
-NULL and empty texts have no words and no labels.  A broken expression adds
-the label ``unknown``.  Repeated rows get equal results.
+NULL and empty texts have no words and no labels.  A broken expression, or one
+that starts with an unknown name, adds the label ``unknown``.  Repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -42,19 +43,33 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
+#: Licence families; identifiers add a version, a variant or both to them.
+FAMILIES = (
+    "0bsd", "aal", "afl", "agpl", "apache", "apl", "apsl", "artistic", "beerware", "blueoak", "bsd", "bsl",
+    "bzip2", "cal", "catosl", "cc", "cc0", "cddl", "cecill", "cern-ohl", "cpal", "cpl", "curl", "ecl", "efl",
+    "epl", "eudatagrid", "eupl", "fair", "ftl", "gfdl", "gpl", "hpnd", "icu", "ijg", "intel", "ipl", "isc",
+    "lgpl", "liliq", "libpng", "lpl", "lppl", "mit", "mpl", "ms-pl", "ms-rl", "mulanpsl", "ncsa", "odbl",
+    "odc-by", "ofl", "openssl", "osl", "php", "postgresql", "psf", "python", "qpl", "ruby", "sgi-b", "sleepycat",
+    "sspl", "unicode", "unlicense", "upl", "vim", "w3c", "wtfpl", "x11", "zlib", "zpl",
+)
 PERMISSIVE = ("mit", "apache", "bsd", "isc", "cc-by-4", "cc-by-3", "cc0", "zlib", "unlicense", "bsl", "0bsd")
 
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                for b in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9.+:-]+)")
+_TOKEN = re.compile(r"[ \t\r\f\v]*([()]|[A-Za-z0-9.+:-]+)")
+_LEAD = re.compile(r"[ \t:\"'*]*")
+_KNOWN = re.compile(rf"(?:{'|'.join(sorted(FAMILIES, key=len, reverse=True))})"
+                    r"(?:v?[0-9][0-9.]*)?(?:-[a-z0-9.]+)*\+?|(?:documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+")
+_EXCEPTION = re.compile(r"[a-z0-9.-]*(?:exception|note)[a-z0-9.-]*")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
-def evaluate(expression: str) -> tuple[list[str], bool] | None:
-    """The licences of an expression, and whether it is permissive; None if it is broken.
+def evaluate(text: str, at: int = 0) -> tuple[list[str], bool] | None:
+    """The licences of the expression at a place, and whether it is permissive; None if it is broken.
 
-    Only the part that can be an expression is read, so text may follow it.
+    Only the part that can be an expression is read, up to the end of the line
+    at most, so text may follow it.
     """
     values: list[tuple[list[str], bool]] = []
     waiting: list[str] = []
@@ -68,14 +83,20 @@ def evaluate(expression: str) -> tuple[list[str], bool] | None:
             free = left[1] and right[1] if operator == "and" else left[1] or right[1]
             values.append((left[0] + right[0], free))
 
-    at, operand, depth = 0, True, 0
-    while match := _TOKEN.match(expression, at):
+    operand, depth = True, 0
+    while match := _TOKEN.match(text, at):
         token = match[1].lower()
         if operand and token == "(":
             waiting.append(token)
             depth += 1
         elif operand and token not in _BINDS and token != ")":
             name = token.strip(".:")
+            after = waiting[-1] if waiting else None
+            if not (_EXCEPTION if after == "with" else _KNOWN).fullmatch(name):
+                if after in _BINDS:  # the word before was prose too
+                    waiting.pop()
+                    operand = False
+                break
             values.append(([name], name.startswith(PERMISSIVE)))
             operand = False
         elif not operand and token in _BINDS:
@@ -116,7 +137,7 @@ def scan(text: bytes, phrases: ahocorasick.Automaton) -> dict:
     words = text.translate(_WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     names, labels, places, score, permissive = set(), set(), [], 0.0, None
-    spans, before, word = None, 0, -1
+    spans, letters, before, word = None, "", 0, -1
     for end, (length, kind, label) in phrases.iter(line):
         start = end - length + 1
         # words up to the hit: spaces up to it, less the leading one; hits may start before the last
@@ -130,9 +151,9 @@ def scan(text: bytes, phrases: ahocorasick.Automaton) -> dict:
             labels.add(label)
             score = max(score, 0.8)
         else:
-            spans = spans or [m.end() for m in _WORD.finditer(text)]
-            rest = text[spans[word + 2]:].split(b"\n", 1)[0].decode("utf-8", "replace")
-            found = evaluate(rest.lstrip(" \t:\"'*"))
+            if spans is None:  # one character a byte, so that places agree
+                spans, letters = [m.end() for m in _WORD.finditer(text)], text.decode("latin-1")
+            found = evaluate(letters, _LEAD.match(letters, spans[word + 2]).end())
             labels |= set(found[0]) if found else {"unknown"}
             if found:
                 permissive = found[1] if permissive is None else permissive and found[1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import timeit
 from collections import Counter
 
 import numpy as np
@@ -375,12 +376,33 @@ def test_licence_places():
     ("MIT", (["mit"], True)), ("MIT AND GPL-2.0", (["gpl-2.0", "mit"], False)),
     ("GPL-2.0 AND MIT OR MIT", (["gpl-2.0", "mit"], True)), ("GPL-2.0 AND (MIT OR ISC)", (["gpl-2.0", "isc", "mit"], False)),
     ("GPL-2.0 WITH Font-exception-2.0 OR Apache-2.0", (["apache-2.0", "gpl-2.0"], True)),
-    ("MIT and more", (["mit", "more"], False)), ("(MIT", None), ("MIT OR", None), ("", None), (") MIT", None),
+    ("MIT and more", (["mit"], True)), ("MIT and see the file", (["mit"], True)), ("see the file", None),
+    ("GPL-2.0-or-later WITH care", (["gpl-2.0-or-later"], False)), ("MIT OR BSD-3-Clause AND\nISC", None),
+    ("mitigation", None), ("LicenseRef-Own OR CC-BY-SA-4.0", (["cc-by-sa-4.0", "licenseref-own"], False)),
+    ("(MIT", None), ("MIT OR", None), ("", None), (") MIT", None),
 ])
 def test_licence_expressions(expression, result):
     assert licenses.evaluate(expression) == result
 
 
+def test_licence_tags():
+    """Every tag of a line counts, and a long line costs in proportion."""
+    phrases = licenses.automaton()
+
+    def labels(text):
+        return licenses.scan(text.encode(), phrases)["labels"]
+
+    assert labels("é // SPDX-License-Identifier: MIT and see the file") == "mit"
+    assert labels("SPDX-License-Identifier: Apache-2.0 SPDX-License-Identifier: ISC\nMIT") == "apache-2.0,isc"
+    assert labels("SPDX-License-Identifier: as stated") == "unknown"
+
+    def seconds(tags):
+        text = b"SPDX-License-Identifier: MIT " * tags
+        return min(timeit.repeat(lambda: licenses.scan(text, phrases), number=1, repeat=3))
+
+    assert seconds(32_000) < 16 * seconds(4_000)
+
+
 def test_url_rules(spark):
     rng = random.Random(12)
     hosts = ["com", "a.com", "b.a.com", "xa.com", "org", "", "a..com", "com."]
