@@ -1,53 +1,37 @@
 """Keep a live list of customers who clicked but have not bought since.
 
-A customer's state is the latest purchase, the times of the clicks after it and
-who placed the last of them.  A purchase can arrive late and then closes the
-clicks before it, so their times are kept, eight bytes each; clicks that a known
-purchase has closed stay closed and are forgotten.  The result does not depend
-on the order or the batches in which rows arrive.
+A customer's state is the latest purchase, the latest click and the times of all
+clicks, eight bytes each: a purchase can arrive late and then closes the clicks
+before it.  The result does not depend on the order or the batches in which rows
+arrive.  All of it is built-in aggregation, so a batch costs no Python call for
+each customer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendlens.schemas import TOUCHPOINTS
 from spendlens.streaming.groups import arriving, current_groups, write_groups
 
-LISTED = "customer_id string, open_clicks long, last_click timestamp_ntz, platform string, campaign_id string"
-#: Times count microseconds.
-STATE = "bought long, clicks binary, last_click long, touchpoint_id string, platform string, campaign_id string"
-NEVER = np.iinfo(np.int64).min
-
 
-def _micros(times: pd.Series) -> np.ndarray:
-    return times.dropna().to_numpy("datetime64[us]").astype(np.int64)
+def open_clicks(touches: DataFrame) -> DataFrame:
+    """Per customer, the clicks after the latest purchase: their number, and the last one's time and place."""
+    clicked = (F.col("touchpoint_type") == "click") & F.col("timestamp").isNotNull()
+    known = touches.groupBy("customer_id").agg(
+        F.max("conversion_timestamp").alias("bought"),
+        F.max(F.when(clicked, F.struct("timestamp", "touchpoint_id", "platform", "campaign_id"))).alias("last"),
+        F.collect_list(F.when(clicked, F.col("timestamp"))).alias("clicks"))
+    still_open = F.filter("clicks", lambda at: F.col("bought").isNull() | (at > F.col("bought")))
+    count = F.size(still_open).cast("long")
 
+    def of_last(field: str) -> Column:
+        return F.when(F.col("open_clicks") > 0, F.col(f"last.{field}"))
 
-def update_customer(key: tuple, touches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a customer's new touches to the state; return the customer's row of the list."""
-    bought, stored, *last = state.get if state.exists else (NEVER, b"", NEVER, "", None, None)
-    clicks = [np.frombuffer(stored, np.int64)]
-    for batch in touches:
-        bought = max([bought, *_micros(batch["conversion_timestamp"]).tolist()])
-        clicked = batch[(batch["touchpoint_type"] == "click") & batch["timestamp"].notna()]
-        clicks.append(_micros(clicked["timestamp"]))
-        rows = zip(clicks[-1].tolist(), clicked["touchpoint_id"], clicked["platform"], clicked["campaign_id"], strict=True)
-        last = list(max([tuple(last), *rows], key=lambda row: row[:2]))
-    times = np.concatenate(clicks)
-    times = times[times > bought]
-    if not len(times):
-        last = [NEVER, "", None, None]
-    state.update((bought, times.tobytes(), *last))
-    when = pd.Series([last[0] if len(times) else None], dtype="Int64").astype("datetime64[us]")
-    yield pd.DataFrame({"customer_id": key[0], "open_clicks": len(times), "last_click": when,
-                        "platform": pd.Series([last[2]], dtype=object), "campaign_id": pd.Series([last[3]], dtype=object)})
+    return known.withColumn("open_clicks", count).select(
+        "customer_id", "open_clicks", of_last("timestamp").alias("last_click"), of_last("platform").alias("platform"),
+        of_last("campaign_id").alias("campaign_id"))
 
 
 def run_retargeting_stream(spark: SparkSession, source_path: str, checkpoint_path: str, sink_path: str,
@@ -56,7 +40,6 @@ def run_retargeting_stream(spark: SparkSession, source_path: str, checkpoint_pat
     touches = arriving(spark, source_path, TOUCHPOINTS, files_per_trigger).select(
         "customer_id", "touchpoint_id", "touchpoint_type", "timestamp", "conversion_timestamp", "platform", "campaign_id")
     clicks_or_sales = touches.where((F.col("touchpoint_type") == "click") | F.col("conversion_timestamp").isNotNull())
-    listed = clicks_or_sales.dropDuplicates(["touchpoint_id"]).groupBy("customer_id").applyInPandasWithState(
-        update_customer, LISTED, STATE, "update", GroupStateTimeout.NoTimeout)
+    listed = open_clicks(clicks_or_sales.dropDuplicates(["touchpoint_id"]))
     write_groups(listed, checkpoint_path, sink_path)
     return current_groups(spark, sink_path, ["customer_id"], listed.schema).where("open_clicks > 0")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from spendlens.operators.budget import reward_state
 from spendlens.schemas import API_EXPORTS, REWARD_EVENTS, TOUCHPOINTS
 from spendlens.sources import arrivals
 from spendlens.streaming.groups import arriving, write_groups
-from spendlens.streaming.retargeting import run_retargeting_stream
+from spendlens.streaming.retargeting import open_clicks, run_retargeting_stream
 
 START = dt.datetime(2025, 1, 1)
 
@@ -66,6 +67,23 @@ def test_retargeting_list_in_any_order(spark, tmp_path):
     assert {r["customer_id"]: tuple(r)[1:] for r in found.collect()} == wanted
 
 
+def test_open_clicks_call_no_python_for_each_customer(spark, capsys):
+    """Made-up touches: one customer buys between two clicks, one has only bought, one only clicked."""
+    def touch(customer, k, kind, hour, bought=None):
+        at = START + dt.timedelta(hours=hour)
+        sale = None if bought is None else START + dt.timedelta(hours=bought)
+        return {"customer_id": customer, "touchpoint_id": f"t{k}", "touchpoint_type": kind, "timestamp": at,
+                "conversion_timestamp": sale, "platform": "amazon", "campaign_id": f"x{k}"}
+
+    rows = [touch("a", 1, "click", 1, 2), touch("a", 2, "click", 3), touch("b", 3, "view", 1, 1), touch("c", 4, "click", 5),
+            touch("c", 5, "click", 5)]
+    found = open_clicks(spark.createDataFrame([[r.get(c) for c in TOUCHPOINTS.names] for r in rows], TOUCHPOINTS))
+    assert {r["customer_id"]: (r["open_clicks"], r["campaign_id"]) for r in found.collect()} == {
+        "a": (1, "x2"), "b": (0, None), "c": (2, "x5")}
+    found.explain()
+    assert not {"Pandas", "Python", "Arrow"} & set(re.findall("Pandas|Python|Arrow", capsys.readouterr().out))
+
+
 def test_profiles_of_new_arrivals_only(spark, tmp_path):
     """Made-up exports of three months; the last month arrives after the first profile."""
     def export(k):
