@@ -17,14 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.expr import exact_quantiles, ranks_within
 from spendlens.llm.words import (
     FIRST_BYTE, NOT_SPACE, Words, blocks, distinct_words, repeated_lines, repeated_window_words,
 )
+from spendlens.session import materialize
 
 CUT = 0.3
+#: Pairs for each document of the more frequent label.
+PAIRS = 4
 _code = np.arange(256)
 _CLASSES = {
     "upper": (_code >= 65) & (_code <= 90),
@@ -69,44 +75,14 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def fit_pairs(x: np.ndarray, good: np.ndarray, n_pairs: int = 40_000, seed: int = 7,
-              steps: int = 400) -> QualityModel:
-    """Fit weights so that good documents win their pairs against bad ones."""
-    rng = np.random.default_rng(seed)
-    wins, loses = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(wins) or not len(loses):
-        return QualityModel(np.zeros(x.shape[1]), -10.0, 1.0)
-    spread = x.std(0) + 1e-6
-    gaps = (x[rng.choice(wins, n_pairs)] - x[rng.choice(loses, n_pairs)]) / spread
-    w, momentum = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    for _ in range(steps):
-        chance = 1 / (1 + np.exp(np.clip(gaps @ w, -30, 30)))
-        slope = gaps.T @ chance / n_pairs - 1e-3 * w
-        momentum = 0.9 * momentum + slope
-        w = w + 0.3 * momentum
-    raw = np.sort(x @ (w / spread))
-    k = len(loses)
-    # midway between the last score below the quantile and the first above it
-    threshold = (raw[k - 1] + raw[k]) / 2
-    return QualityModel(w / spread, float(threshold), float(max(raw.std(), 1e-6) / 4))
-
-
-def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-                      text_col: str = "text", label_col: str = "quality",
-                      max_documents: int = 12_000, seed: int = 7) -> QualityModel:
-    """Fit on at most ``max_documents`` labelled documents, chosen by a hash of their id.
-
-    ``labels`` has the id and 1 (good) or 0 (bad).  Ids labelled both ways and
-    NULL ids or labels are left out.  Only the features of these documents
-    reach the driver.
-    """
-    chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
-              .groupBy(F.col(id_col).alias("_id"))
-              .agg(F.min(label_col).alias("_low"), F.max(label_col).alias("_good"))
-              .where("_low = _good").select("_id", "_good")
-              .orderBy(F.xxhash64("_id", F.lit(seed)), "_id").limit(max_documents))
-    sample = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
-              .join(F.broadcast(chosen), "_id").select("_id", "_text", "_good"))
+def labelled_features(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """``good`` and the features ``x`` of every labelled document, stored; equal copies count once."""
+    clear = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
+             .groupBy(F.col(id_col).alias("id"))
+             .agg(F.min(label_col).alias("_low"), F.max(label_col).alias("_high"))
+             .where("_low = _high").select("id", (F.col("_high") == 1).alias("good")))
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+             .join(clear, "id").select("id", "text", "good"))
 
     def measured(batches):
         for batch in batches:
@@ -115,14 +91,52 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
                  pa.array(list(features(batch.column(1))), pa.list_(pa.float64()))],
                 ["id", "good", "x"])
 
-    kind = dict(sample.dtypes)
-    rows = sample.mapInArrow(
-        measured, f"id {kind['_id']}, good {kind['_good']}, x array<double>").toPandas()
-    if rows.empty:
-        return fit_pairs(np.zeros((0, N_FEATURES)), np.zeros(0, bool))
-    rows["x"] = rows["x"].map(tuple)
-    rows = rows.sort_values(["id", "x"]).drop_duplicates()
-    return fit_pairs(np.array(rows["x"].tolist()), rows["good"].to_numpy() == 1, seed=seed)
+    return materialize(texts.mapInArrow(
+        measured, f"id {dict(texts.dtypes)['id']}, good boolean, x array<double>").distinct())
+
+
+def pairs(measured: DataFrame, n_good: int, n_bad: int, seed: int) -> DataFrame:
+    """Gaps between the features of good and bad documents, ``PAIRS`` for each document of the larger side.
+
+    Both sides are numbered in an order that a hash gives, and the larger side
+    goes round the smaller one, so every document stands in a pair.  Every
+    other gap is turned round and labelled 0, which the loss does not feel.
+    """
+    placed = ranks_within(measured.withColumn("_mix", F.xxhash64("id", "x", F.lit(seed))), "good", ["_mix", "id", "x"])
+    many, few = n_good >= n_bad, min(n_good, n_bad)
+    shifts = F.array(*(F.lit(k * few // PAIRS) for k in range(PAIRS)))
+    larger = placed.where(F.col("good") == many).select("rank", F.col("x").alias("a"), F.explode(shifts).alias("shift"))
+    smaller = placed.where(F.col("good") != many).select((F.col("rank") - 1).alias("at"), F.col("x").alias("b"))
+    won = (F.col("rank") % 2 == 0) == F.lit(many)
+    gap = F.when(F.col("rank") % 2 == 0, F.zip_with("a", "b", lambda a, b: a - b)).otherwise(
+        F.zip_with("a", "b", lambda a, b: b - a))
+    return (larger.withColumn("at", F.pmod(F.col("rank") + F.col("shift"), F.lit(few))).join(smaller, "at")
+            .select(gap.alias("gap"), won.cast("double").alias("won")))
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                      text_col: str = "text", label_col: str = "quality", seed: int = 7) -> QualityModel:
+    """Fit on all labelled documents, so that good ones win their pairs against bad ones.
+
+    ``labels`` has the id and 1 (good) or 0 (bad).  Ids labelled both ways and
+    NULL ids or labels are left out.  Only sums over the documents reach the
+    driver.
+    """
+    measured = labelled_features(docs, labels, id_col, text_col, label_col)
+    found = measured.agg(F.count_if("good"), F.count_if(~F.col("good")),
+                         *(F.stddev_pop(F.get("x", F.lit(k))) for k in range(N_FEATURES))).first()
+    n_good, n_bad = found[:2]
+    if not n_good or not n_bad:
+        return QualityModel(np.zeros(N_FEATURES), -10.0, 1.0)
+    spread = np.array(found[2:]) + 1e-6
+    scaled = F.transform("gap", lambda gap, k: gap / F.get(F.lit(spread.tolist()), k))
+    trained = materialize(pairs(measured, n_good, n_bad, seed).select(array_to_vector(scaled).alias("features"), "won"))
+    fitted = LogisticRegression(labelCol="won", regParam=1e-3, fitIntercept=False, standardization=False).fit(trained)
+    weights = fitted.coefficients.toArray() / spread
+    raw = measured.select(sum((F.get("x", F.lit(k)) * float(w) for k, w in enumerate(weights)), F.lit(0.0)).alias("raw"))
+    # midway between the last score below the quantile and the first above it
+    threshold, = exact_quantiles(raw, "raw", [(n_bad - 0.5) / (n_good + n_bad - 1)])
+    return QualityModel(weights, threshold, max(raw.agg(F.stddev_pop("raw")).first()[0], 1e-6) / 4)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
