@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,18 +53,20 @@ def experiment_lift(experiments: DataFrame, draws: int = DRAWS) -> DataFrame:
               .groupBy("experiment_id", "arm", "rows", "slice")
               .agg(F.array_sort(F.collect_list(F.array("revenue", "spend"))).alias("values")))
 
-    @F.arrow_udf("array<struct<revenue:double,spend:double>>")
-    def drawn(seeds: pa.Array, counts: pa.Array, values: pa.Array) -> pa.Array:
-        found = [resampled_sums(np.array(v.as_py()), n.as_py(), seed.as_py(), draws)
-                 for seed, n, v in zip(seeds, counts, values, strict=True)]
-        flat = np.concatenate(found) if found else np.zeros((0, 2))
-        return pa.ListArray.from_arrays(
-            pa.array(np.arange(0, len(flat) + 1, draws), pa.int32()),
-            pa.StructArray.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1])], ["revenue", "spend"]))
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums of each draw; one slice at a time, so a task never holds the draws of many."""
+        for batch in batches:
+            for k in range(batch.num_rows):
+                experiment, arm, seed, rows, values = (column[k].as_py() for column in batch.columns)
+                sums = resampled_sums(np.array(values), rows, seed, draws)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([experiment] * draws, pa.string()), pa.array([arm] * draws, pa.string()),
+                     pa.array(np.arange(draws), pa.int32()), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
+                    ["experiment_id", "arm", "draw", "revenue", "spend"])
 
     seed = F.to_json(F.struct("experiment_id", "arm", "slice"))
-    of_draw = sliced.select("experiment_id", "arm", F.posexplode(
-        drawn(seed, F.when(slices == 1, F.col("rows")), F.col("values"))).alias("draw", "sums"))
+    of_draw = sliced.select("experiment_id", "arm", seed.alias("seed"), F.when(slices == 1, F.col("rows")).alias("rows"), "values"
+                            ).mapInArrow(drawn, "experiment_id string, arm string, draw int, revenue double, spend double")
 
     def sides(table: DataFrame, keys: list[str], revenue: str, spend: str, kind: str) -> DataFrame:
         """Both arms of a group side by side, and the lift, NULL where it is undefined."""
@@ -75,7 +78,7 @@ def experiment_lift(experiments: DataFrame, draws: int = DRAWS) -> DataFrame:
         return table.groupBy(*keys).agg(*(c.alias(n) for n, c in sums.items())).withColumn("lift", lift)
 
     # Sums of decimals do not depend on the order in which slices arrive.
-    intervals = (sides(of_draw, ["experiment_id", "draw"], "sums.revenue", "sums.spend", "decimal(38,9)")
+    intervals = (sides(of_draw, ["experiment_id", "draw"], "revenue", "spend", "decimal(38,9)")
                  .groupBy("experiment_id").agg(F.percentile("lift", F.array(F.lit(0.025), F.lit(0.975))).alias("band")))
     sizes = arms.groupBy("experiment_id").agg(*(
         F.coalesce(F.sum(F.when(F.col("arm") == arm, F.col("rows"))), F.lit(0)).alias(f"{arm}_rows") for arm in ARMS))
