@@ -76,23 +76,23 @@ class QualityModel:
 
 
 def labelled_features(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
-    """``good`` and the features ``x`` of every labelled document, stored; equal copies count once."""
+    """``good`` and the features ``x`` of every labelled document, stored; equal copies count once.
+
+    Texts are measured where they are read, so only their features are moved to the labels.
+    """
     clear = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
              .groupBy(F.col(id_col).alias("id"))
              .agg(F.min(label_col).alias("_low"), F.max(label_col).alias("_high"))
              .where("_low = _high").select("id", (F.col("_high") == 1).alias("good")))
-    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-             .join(clear, "id").select("id", "text", "good"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
     def measured(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2),
-                 pa.array(list(features(batch.column(1))), pa.list_(pa.float64()))],
-                ["id", "good", "x"])
+                [batch.column(0), pa.array(list(features(batch.column(1))), pa.list_(pa.float64()))], ["id", "x"])
 
-    return materialize(texts.mapInArrow(
-        measured, f"id {dict(texts.dtypes)['id']}, good boolean, x array<double>").distinct())
+    found = texts.mapInArrow(measured, f"id {dict(texts.dtypes)['id']}, x array<double>")
+    return materialize(found.join(clear, "id").select("id", "good", "x").distinct())
 
 
 def pairs(measured: DataFrame, n_good: int, n_bad: int, seed: int) -> DataFrame:

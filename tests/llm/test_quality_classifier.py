@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from spendlens.llm.quality_classifier import pairs
+from spendlens.llm import quality_classifier
+from spendlens.llm.quality_classifier import labelled_features, pairs
 
 
 def test_every_document_stands_in_a_pair(spark):
@@ -14,3 +15,16 @@ def test_every_document_stands_in_a_pair(spark):
         assert {abs(r["gap"][0]) for r in found} == set(range(1, n_good + 1))
         assert {abs(r["gap"][1]) for r in found} == set(range(1, n_bad + 1))
         assert all((r["gap"][0] > 0) == (r["gap"][1] < 0) == (r["won"] == 1) for r in found)
+
+
+def test_texts_are_not_moved_to_their_labels(spark, monkeypatch, capsys):
+    """Made-up documents; only features may stand above the reading of texts."""
+    docs = spark.createDataFrame([("a", "good text"), ("b", "bad"), ("b", "bad"), ("c", None), ("d", "x")], "doc_id string, text string")
+    labels = spark.createDataFrame([("a", 1), ("b", 0), ("c", 0), ("d", 1), ("d", 0)], "doc_id string, quality int")
+    monkeypatch.setattr(quality_classifier, "materialize", lambda df: df)
+    found = labelled_features(docs, labels.hint("merge"), "doc_id", "text", "quality")
+    assert sorted((r["id"], r["good"]) for r in found.collect()) == [("a", True), ("b", False), ("c", False)]
+    capsys.readouterr()
+    found.explain("simple")
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("MapInArrow")
