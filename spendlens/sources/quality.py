@@ -2,35 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from spendlens.functions import guarded_corr
 
 HIGH_NULL_SHARE = 0.3
+ROWS_PER_TASK = 100_000
+MOST_TASKS = 200
 NEGATIVE_CHECK_COLUMNS = ("impressions", "clicks", "spend", "sales", "orders")
 NEGATIVE_CHECK_TABLES = ("campaign_reports", "keyword_reports")
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each different row once, with the number of its copies as ``_copies``.
+
+    Rows are dealt over more tasks the more there are, so that a task holds few
+    of them.  Up to ``MOST_TASKS``, Spark writes rows straight to their files
+    when dealing; for more it would first gather all rows of a task in memory.
+    """
+    tasks = min(MOST_TASKS, max(1, math.ceil(df.count() / ROWS_PER_TASK)))
+    return df.repartition(tasks, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def quality_row(name: str, df: DataFrame) -> DataFrame:
     """One row for a table: rows, mean null share, duplicates, issues, status.
 
-    All counts come from a single aggregate; the duplicate count uses one
-    distinct count over whole rows.
+    All counts come from a single aggregate over the distinct rows.
     """
     cols = df.columns
-    n = F.count(F.lit(1))
-    aggs = [n.alias("rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_distinct")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)]
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+
+    aggs = [rows_where(F.lit(True)).alias("rows"), F.count(F.lit(1)).alias("_distinct")]
+    aggs += [rows_where(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)]
     neg_cols = [c for c in NEGATIVE_CHECK_COLUMNS if c in cols] \
         if name in NEGATIVE_CHECK_TABLES else []
-    aggs += [F.count_if(F.col(c) < 0).alias(f"_neg_{c}") for c in neg_cols]
+    aggs += [rows_where(F.col(c) < 0).alias(f"_neg_{c}") for c in neg_cols]
     has_date = "date" in cols
     if has_date:
         aggs += [F.min("date").alias("_dmin"), F.max("date").alias("_dmax")]
-    wide = df.agg(*aggs)
+    wide = distinct_rows(df).agg(*aggs)
     rows = F.col("rows")
     share = [F.when(rows > 0, F.col(f"_null_{i}") / rows).otherwise(F.lit(0.0))
              for i in range(len(cols))]

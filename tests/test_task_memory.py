@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from spendlens.operators.experiments import experiment_lift
+from spendlens.sources import quality
 
 DAY = dt.date(2025, 1, 1)
 
@@ -18,3 +21,14 @@ def test_draws_are_never_arrays(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert "explode" not in capsys.readouterr().out
+
+
+def test_more_rows_are_counted_in_more_tasks(spark, monkeypatch):
+    """Made-up rows: every one stands twice."""
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    for n in (50, 1000):
+        rows = spark.range(n).select((F.col("id") % (n // 2)).alias("a"), F.when(F.col("id") < 0, "x").alias("b"))
+        assert quality.distinct_rows(rows).rdd.getNumPartitions() == max(1, n // 100)
+        found = quality.quality_row("made_up", rows).first()
+        assert (found["rows"], found["duplicate_rows"], found["null_rate"]) == (n, n // 2, 0.5)
+        assert found["issues"] == ["high_nulls:b", "duplicates"]
