@@ -33,20 +33,21 @@ def conversion_credit(touchpoints: DataFrame, window_days: int = WINDOW_DAYS) ->
     customer with very many touches is spread over many tasks, and touches far
     from a conversion are never compared with it.
     """
-    touches = touchpoints.select(
-        "touchpoint_id", "customer_id", "platform", "campaign_id", "timestamp", "conversion_timestamp",
-        F.coalesce("conversion_value", F.lit(0.0)).alias("value")).dropDuplicates(["touchpoint_id"])
-
     def span(day: Column) -> Column:
         return F.floor(F.unix_date(day) / SPAN_DAYS)
 
-    conversions = touches.where(F.col("conversion_timestamp").isNotNull()).select(
+    # Copies of a touch share its customer and span, so one exchange serves both their removal and the join.
+    placed = (touchpoints.select("touchpoint_id", "customer_id", "platform", "campaign_id", "timestamp",
+                                 span(F.to_date("timestamp")).alias("span"))
+              .repartition("customer_id", "span").dropDuplicates(["customer_id", "span", "touchpoint_id"]))
+    touches = touchpoints.where(F.col("conversion_timestamp").isNotNull()).select(
+        "touchpoint_id", "customer_id", "platform", "campaign_id", "timestamp", "conversion_timestamp",
+        F.coalesce("conversion_value", F.lit(0.0)).alias("value")).dropDuplicates(["touchpoint_id"])
+    conversions = touches.select(
         F.col("touchpoint_id").alias("conversion_id"), "customer_id", "value",
         F.col("conversion_timestamp").alias("converted"))
     day = F.to_date("converted")
     near = conversions.withColumn("span", F.explode(F.sequence(span(F.date_sub(day, window_days)), span(day))))
-    placed = touches.select("touchpoint_id", "customer_id", "platform", "campaign_id", "timestamp",
-                            span(F.to_date("timestamp")).alias("span"))
     days = whole_days(F.col("timestamp"), F.col("converted"))
     pairs = (near.join(placed, ["customer_id", "span"])
              .where((F.col("timestamp") <= F.col("converted"))
@@ -54,7 +55,7 @@ def conversion_credit(touchpoints: DataFrame, window_days: int = WINDOW_DAYS) ->
              .select("conversion_id", "touchpoint_id", "customer_id", "platform", "campaign_id",
                      days.alias("days_to_conversion"), F.exp(-DECAY * days).alias("weight"), "value"))
     totals = pairs.groupBy("conversion_id").agg(F.sum("weight").alias("total"))
-    alone = (touches.where(F.col("conversion_timestamp").isNotNull())
+    alone = (touches
              .withColumn("conversion_id", F.col("touchpoint_id")).join(totals, "conversion_id", "left_anti")
              .withColumns({"days_to_conversion": whole_days(F.col("timestamp"), F.col("conversion_timestamp")),
                            "weight": F.lit(1.0), "total": F.lit(1.0)}))

@@ -42,6 +42,14 @@ def test_credit_of_conversions_at_the_edges(spark):
     assert (found["g", "g"]["days_to_conversion"], found["g", "g"]["credit"]) == (51, 0.0)
 
 
+def test_touches_are_not_moved_by_id_before_they_meet_conversions(spark, capsys):
+    """Only conversions are; copies of touches are removed where touches meet them."""
+    found = journeys.conversion_credit(touches(spark, [("a", "x", at(0), "click", at(0), 1.0)]))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(touchpoint_id") <= 4
+
+
 def test_credit_of_one_huge_customer(spark):
     """Touches over years meet only the conversions near them."""
     rows = [(f"t{k}", "huge", at(k / 20), "click", at(k / 20) if k % 500 == 0 else None, 10.0) for k in range(20_000)]
