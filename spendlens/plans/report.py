@@ -14,14 +14,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.operators import attribution_insights as I
 from spendlens.operators import finance as FN
 from spendlens.operators import report as RP
+from spendlens.operators import summaries as G
 from spendlens.operators.attribution import distinct_touchpoints
 from spendlens.operators.campaigns import period_filter
 from spendlens.plans import attribution as attribution_jobs
 from spendlens.plans import budget as budget_jobs
 from spendlens.plans import finance as finance_jobs
 from spendlens.plans import forecast as forecast_jobs
+from spendlens.plans import ingest
 from spendlens.plans import models as model_jobs
 from spendlens.session import materialize, scratch_path
 from spendlens.sources import sinks
@@ -67,11 +70,17 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's KPIs in four sections as (section, kpi, value) rows."""
     costed = materialize(finance_jobs.costed_rows(spark, data_dir))
-    return RP.kpi_table(spark, finance_jobs.roi_rows(spark, data_dir, START, END, costed),
-                        period_filter(FN.with_working_capital(costed), START, END),
-                        attribution_jobs.attribution_run(spark, data_dir),
-                        materialize(budget_jobs.mean_variance_allocation(spark, data_dir)),
-                        period_filter(finance_jobs.feature_matrix(spark, data_dir, costed), START, END))
+    return kpi_rows(spark, data_dir, costed, finance_jobs.roi_rows(spark, data_dir, START, END, costed),
+                    finance_jobs.feature_matrix(spark, data_dir, costed),
+                    materialize(budget_jobs.mean_variance_allocation(spark, data_dir)))
+
+
+def kpi_rows(spark: SparkSession, data_dir: str, costed: DataFrame, roi: DataFrame, matrix: DataFrame,
+             allocation: DataFrame) -> DataFrame:
+    """The KPIs from tables that the caller has already."""
+    return RP.kpi_table(spark, roi, period_filter(FN.with_working_capital(costed), START, END),
+                        attribution_jobs.attribution_run(spark, data_dir), allocation,
+                        period_filter(matrix, START, END))
 
 
 def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,34 +225,32 @@ def export_report(spark: SparkSession, kpi_rows: DataFrame, recs: DataFrame,
                                  "name string, value double")
 
 
-def report_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The report's analysis sections, each a small table."""
-    from spendlens.plans import ingest
-    return {
-        "attribution_by_channel": attribution_jobs.revenue_by_channel(spark, data_dir),
-        "touchpoint_efficiency": attribution_jobs.touchpoint_efficiency(spark, data_dir),
-        "campaign_ranking": finance_jobs.campaign_ranking(spark, data_dir)
-        .where(F.col("top_10") | F.col("underperforming")),
-        "platform_summary": finance_jobs.platform_summary(spark, data_dir),
-        "data_quality": ingest.quality_report(spark, data_dir),
-    }
-
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report files (JSON, KPI CSV row, recommendations CSV).
 
-def campaign_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The report's sections with a row for each campaign."""
-    return {
-        "allocation": budget_jobs.mean_variance_allocation(spark, data_dir),
-        "declining_forecasts": forecast_jobs.declining_campaigns(spark, data_dir)
-        .where(F.col("declining")),
+    Recommendations, KPIs, summary and sections read the same few tables; each
+    of these is computed and stored once.
+    """
+    costed = materialize(finance_jobs.costed_rows(spark, data_dir))
+    roi = materialize(finance_jobs.roi_rows(spark, data_dir, START, END, costed))
+    matrix = materialize(finance_jobs.feature_matrix(spark, data_dir, costed))
+    ranking = materialize(G.campaign_ranking(roi))
+    inputs = budget_jobs.budget_inputs(spark, data_dir)
+    allocation = materialize(budget_jobs.optimal_allocation(inputs))
+    declining = materialize(forecast_jobs.declining_campaigns(spark, data_dir))
+    attributed = attribution_jobs.stored_journey_attribution(spark, data_dir, *I.WEAK_COLUMNS, "platform")
+    recs = RP.recommendations(spark, evidence_counts(
+        spark, data_dir, I.weak_touchpoints(attributed), ranking,
+        budget_jobs.reallocation_of(inputs, allocation), declining))
+    sections = {
+        "attribution_by_channel": I.revenue_by_channel(attributed),
+        "touchpoint_efficiency": I.touchpoint_efficiency(attributed),
+        "campaign_ranking": ranking.where(F.col("top_10") | F.col("underperforming")),
+        "platform_summary": G.platform_summary(matrix),
+        "data_quality": ingest.quality_report(spark, data_dir),
     }
-
-
-def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report files (JSON, KPI CSV row, recommendations CSV)."""
-    recs = recommendations(spark, data_dir)
+    campaign_sections = {"allocation": allocation, "declining_forecasts": declining.where(F.col("declining"))}
     return export_report(
-        spark, kpis(spark, data_dir), recs,
-        RP.executive_summary(spark, finance_jobs.roi_rows(spark, data_dir),
-                             budget_jobs.mean_variance_allocation(spark, data_dir), recs),
-        RP.recommendation_rollup(recs), scratch_path(spark, "report"),
-        report_sections(spark, data_dir), campaign_sections(spark, data_dir))
+        spark, kpi_rows(spark, data_dir, costed, roi, matrix, allocation), recs,
+        RP.executive_summary(spark, roi, allocation, recs), RP.recommendation_rollup(recs),
+        scratch_path(spark, "report"), sections, campaign_sections)
