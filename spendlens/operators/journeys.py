@@ -14,6 +14,8 @@ WINDOW_DAYS = 30
 #: Touches and conversions of a customer meet in spans of so many days.
 SPAN_DAYS = 5
 DECAY = 0.1
+#: Journeys of up to so many touches are compared as a whole.
+LONG_JOURNEY = 1000
 
 
 def whole_days(start: Column, end: Column) -> Column:
@@ -67,30 +69,55 @@ def conversion_credit(touchpoints: DataFrame, window_days: int = WINDOW_DAYS) ->
         (share * F.col("value")).alias("credit"))
 
 
+def distinct_journeys(touchpoints: DataFrame, long_journey: int = LONG_JOURNEY) -> DataFrame:
+    """The touches of each different journey, numbered by ``at``, and how many ``customers`` made it.
+
+    Most journeys are short and made by many customers, so equal ones become
+    one.  A customer with more than ``long_journey`` touches keeps a journey of
+    their own, whose touches are rows from the start, so it never has to fit
+    one task.  Touches without a customer only leave a row without a touch.
+    """
+    touches = touchpoints.select(
+        "customer_id", "touchpoint_id", "timestamp", F.coalesce("touchpoint_type", F.lit("unknown")).alias("kind"),
+        F.col("conversion_timestamp").isNotNull().alias("converts"))
+    order = ["timestamp", "touchpoint_id"]
+    known = F.col("customer_id").isNotNull()
+    # At most one row per long_journey touches, so small enough to send to every task.
+    busy = F.broadcast(materialize(
+        touches.groupBy("customer_id").agg(F.count(F.lit(1)).alias("touches"), F.bool_or("converts").alias("converted"))
+        .where(known & (F.col("touches") > long_journey))
+        .select("customer_id", "converted", (-1 - F.monotonically_increasing_id()).alias("journey"))))
+    short = (touches.join(busy, "customer_id", "left_anti").groupBy("customer_id")
+             .agg(F.sort_array(F.collect_set(F.when(known, F.struct(*order, "kind")))).alias("touches"),
+                  F.bool_or("converts").alias("converted"))
+             .groupBy(F.col("touches.kind").alias("kinds"), "converted").agg(F.count(F.lit(1)).alias("customers"))
+             .withColumn("journey", F.monotonically_increasing_id())
+             .select("journey", "converted", "customers", F.posexplode_outer("kinds").alias("at", "kind")))
+    long = ranks_within(touches.join(busy, "customer_id").dropDuplicates(["touchpoint_id"])
+                        .select("journey", "converted", *order, "kind"), "journey", order, "at")
+    return materialize(short.unionByName(long.select("journey", "converted", F.lit(1).alias("customers"), "at", "kind")))
+
+
 def frequent_subpaths(touchpoints: DataFrame, least_share: float = 0.01) -> DataFrame:
     """Runs of neighbouring touch types that at least a share of all customers have.
 
     A run can only be frequent if the two runs it has without its last and its
     first touch are.  So runs grow by one touch a round, and only where two
-    frequent ones overlap; rounds end when none is left.  Every touch is a row
-    of its own, so a long journey never has to fit one task.
+    frequent ones overlap; rounds end when none is left.
     """
-    touches = touchpoints.select(
-        "customer_id", "touchpoint_id", "timestamp", F.coalesce("touchpoint_type", F.lit("unknown")).alias("kind"),
-        F.col("conversion_timestamp").isNotNull().alias("converts")).dropDuplicates(["touchpoint_id"])
-    customers = materialize(touches.groupBy("customer_id").agg(F.bool_or("converts").alias("converted")))
-    total, converted = customers.agg(F.count(F.lit(1)), F.count_if("converted")).first()
-    ranked = ranks_within(touches.drop("converts"), "customer_id", ["timestamp", "touchpoint_id"], "at")
-    runs = ranked.join(customers, "customer_id").select("customer_id", "at", "converted", F.array("kind").alias("path"))
+    journeys = distinct_journeys(touchpoints)
+    made = F.sum("customers").alias("customers")
+    bought = F.sum(F.when(F.col("converted"), F.col("customers")).otherwise(0)).alias("converted")
+    total, converted = journeys.dropDuplicates(["journey"]).agg(made, bought).first()
+    runs = journeys.where(F.col("kind").isNotNull()).withColumn("path", F.array("kind")).drop("kind")
     found: list[DataFrame] = []
     while True:
-        after = runs.select("customer_id", (F.col("at") - 1).alias("at"), F.element_at("path", -1).alias("next"))
-        longer = materialize(runs.join(after, ["customer_id", "at"]).select(
-            "customer_id", "at", "converted", F.concat("path", F.array("next")).alias("path")))
+        after = runs.select("journey", (F.col("at") - 1).alias("at"), F.element_at("path", -1).alias("next"))
+        longer = materialize(runs.join(after, ["journey", "at"]).select(
+            "journey", "at", "converted", "customers", F.concat("path", F.array("next")).alias("path")))
         shared = materialize(
-            longer.select("path", "customer_id", "converted").distinct().groupBy("path")
-            .agg(F.count(F.lit(1)).alias("customers"), F.count_if("converted").alias("converted"))
-            .where((F.col("customers") >= 2) & (F.col("customers") >= F.lit(least_share * total))))
+            longer.select("path", "journey", "converted", "customers").distinct().groupBy("path").agg(made, bought)
+            .where((F.col("customers") >= 2) & (F.col("customers") >= F.lit(least_share * (total or 0)))))
         found.append(shared)
         if shared.isEmpty():
             break

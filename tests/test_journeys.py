@@ -83,6 +83,19 @@ def test_frequent_subpaths_equal_brute_force(spark):
     assert journeys.frequent_subpaths(touches(spark, [])).collect() == []
 
 
+def test_equal_journeys_are_compared_once(spark):
+    rows = [(f"{customer}-{k}", f"c{customer}", at(k), kind, None, 1.0)
+            for customer in range(40) for k, kind in enumerate(["view", "click", "view"])]
+    rows += [(f"busy-{k}", "busy", at(k), "view", at(k) if k == 5 else None, 1.0) for k in range(9)]
+    found = journeys.distinct_journeys(touches(spark, rows + rows[:7]), long_journey=8).collect()
+    made = defaultdict(list)
+    for row in sorted(found, key=lambda row: row["at"]):
+        made[row["journey"], row["customers"], row["converted"]].append(row["kind"])
+    assert {key[1:]: kinds for key, kinds in made.items()} == {
+        (40, False): ["view", "click", "view"], (1, True): ["view"] * 9}
+    assert len(found) == 12
+
+
 def test_chances_follow_counts():
     # 40 customers bought again on day 2, 60 waited 4 days in vain
     waits = np.array([[0, 2, 1, 40], [0, 4, 0, 60]])
